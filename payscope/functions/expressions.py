@@ -39,18 +39,29 @@ def percent_text(numerator: Column | str, denominator: Column | str) -> Column:
     """``100 * n / d`` rounded half up to two decimals, written as ``'12.34%'``.
 
     The rounding is done on whole basis points in integer arithmetic,
-    ``bp = (20000 * n + d) div (2 * d)``, so it is exact and does not depend on
+    ``bp = (20000 * |n| + |d|) div (2 * |d|)`` with the sign of ``n / d``, so it
+    is exact, rounds halves away from zero and does not depend on
     floating-point formatting. A zero or NULL denominator gives NULL.
     """
     n = _col(numerator).cast("decimal(38,0)")
     d = _col(denominator).cast("decimal(38,0)")
-    return _format_basis_points(_trunc_div(n * 20000 + d, d * 2, d != 0))
+    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    magnitude = _trunc_div(F.abs(n) * 20000 + F.abs(d), F.abs(d) * 2, d != 0)
+    return _format_basis_points(magnitude * sign)
 
 
 def _trunc_div(a: Column, b: Column, ok: Column) -> Column:
-    """Integer division truncated toward zero, NULL when ``ok`` is false."""
-    q = F.when(ok, a / b)
-    return F.when(q >= 0, F.floor(q)).otherwise(F.ceil(q)).cast("long")
+    """Exact integer division truncated toward zero, NULL when ``ok`` is false.
+
+    Decimal division rounds its quotient to a fixed scale, so the floor of
+    ``|a| / |b|`` is corrected by one step using the exact remainder.
+    """
+    num, den = F.abs(a), F.abs(b)
+    q0 = F.floor(num / den).cast("decimal(38,0)")
+    r = num - q0 * den
+    q = q0 - F.when(r < 0, 1).otherwise(0) + F.when(r >= den, 1).otherwise(0)
+    signed = F.when((a < 0) != (b < 0), -q).otherwise(q)
+    return F.when(ok, signed.cast("long"))
 
 
 def _format_basis_points(bp: Column) -> Column:
@@ -79,6 +90,18 @@ def round_half_up_2(numerator: Column | str, denominator: Column | str) -> Colum
     return (hundredths * sign).cast("double") / 100.0
 
 
+def percent_sql(n: str, d: str) -> str:
+    """DuckDB text of :func:`percent_text`, for reference statements."""
+    nn, dd = f"CAST(({n}) AS HUGEINT)", f"CAST(({d}) AS HUGEINT)"
+    b = f"((20000 * abs({nn}) + abs({dd})) // (2 * abs({dd})))"
+    neg = f"(({nn} < 0) <> ({dd} < 0) AND {b} <> 0)"
+    return (
+        f"CASE WHEN {dd} <> 0 THEN (CASE WHEN {neg} THEN '-' ELSE '' END)"
+        f" || CAST({b} // 100 AS VARCHAR) || '.'"
+        f" || lpad(CAST({b} % 100 AS VARCHAR), 2, '0') || '%' END"
+    )
+
+
 def month_label(ts: Column | str = "transaction_date") -> Column:
     """Calendar month of a timestamp as ``'yyyy-MM'``."""
     return F.date_format(_col(ts), "yyyy-MM")

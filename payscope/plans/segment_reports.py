@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope import AS_OF
-from payscope.functions.expressions import age_bucket, percent_text
+from payscope.functions.expressions import age_bucket, percent_sql
 from payscope.operators.shares import share_of_total
-from payscope.plans.segment_table import SCORED_CUSTOMERS_SQL, build_segment_table, segment_table
+from payscope.plans.segment_table import SCORED_CUSTOMERS_SQL, scored_customers_sql, segment_table
 from payscope.session import output_root
 from payscope.sources.tables import read_tables
 
@@ -200,20 +200,84 @@ def export_segment_members_job(spark: SparkSession, data_dir: str, as_of: str =
 
 # ------------------------------------------------- reference SQL (DuckDB)
 
-SEGMENT_DISTRIBUTION_SQL = SCORED_CUSTOMERS_SQL + """,
-g AS (SELECT segment, count(customer_id) AS c FROM segments GROUP BY segment),
-t AS (SELECT CAST(sum(c) OVER () AS HUGEINT) AS tot, * FROM g),
-bp AS (SELECT *, (20000 * CAST(c AS HUGEINT) + tot) // (2 * tot) AS b FROM t)
-SELECT segment, CAST(c AS BIGINT) AS Count_customers, CAST(tot AS BIGINT) AS total_customers,
-       CAST(b // 100 AS VARCHAR) || '.' || lpad(CAST(b % 100 AS VARCHAR), 2, '0') || '%' AS percent
-FROM bp
+SEGMENT_DISTRIBUTION_SQL = SCORED_CUSTOMERS_SQL + f"""
+SELECT segment, CAST(count(*) AS BIGINT) AS Count_customers,
+       CAST(sum(count(*)) OVER () AS BIGINT) AS total_customers,
+       {percent_sql("count(*)", "sum(count(*)) OVER ()")} AS percent
+FROM segments GROUP BY segment
 """
 
-SEGMENT_REVENUE_SQL = SCORED_CUSTOMERS_SQL + """,
-g AS (SELECT segment, sum(monetary) AS c FROM segments GROUP BY segment),
-t AS (SELECT CAST(sum(c) OVER () AS HUGEINT) AS tot, * FROM g),
-bp AS (SELECT *, CASE WHEN tot <> 0 THEN (20000 * CAST(c AS HUGEINT) + tot) // (2 * tot) END AS b FROM t)
-SELECT segment, CAST(c AS BIGINT) AS total_price_by_seg, CAST(tot AS BIGINT) AS total_price,
-       CAST(b // 100 AS VARCHAR) || '.' || lpad(CAST(b % 100 AS VARCHAR), 2, '0') || '%' AS percent
-FROM bp
+SEGMENT_REVENUE_SQL = SCORED_CUSTOMERS_SQL + f"""
+SELECT segment, CAST(sum(monetary) AS BIGINT) AS total_price_by_seg,
+       CAST(sum(sum(monetary)) OVER () AS BIGINT) AS total_price,
+       {percent_sql("sum(monetary)", "sum(sum(monetary)) OVER ()")} AS percent
+FROM segments GROUP BY segment
+"""
+
+RFM_SCORE_DISTRIBUTION_SQL = SCORED_CUSTOMERS_SQL + f"""
+SELECT rfm_score, segment, CAST(count(*) AS BIGINT) AS customers,
+       {percent_sql("count(*)", "sum(count(*)) OVER ()")} AS share
+FROM segments GROUP BY rfm_score, segment
+"""
+
+SEGMENT_PROFILE_SQL = SCORED_CUSTOMERS_SQL + """
+SELECT segment, CAST(count(*) AS BIGINT) AS customers,
+       avg(recency) AS avg_recency, avg(frequency) AS avg_frequency, avg(monetary) AS avg_monetary,
+       min(recency) AS min_recency, max(recency) AS max_recency,
+       min(monetary) AS min_monetary, max(monetary) AS max_monetary
+FROM segments GROUP BY segment
+"""
+
+RFM_TIER_CUTS_SQL = SCORED_CUSTOMERS_SQL + """
+SELECT metric, tier, CAST(count(*) AS BIGINT) AS customers,
+       CAST(min(v) AS BIGINT) AS min_value, CAST(max(v) AS BIGINT) AS max_value
+FROM (
+    SELECT 'recency' AS metric, r_tier AS tier, CAST(recency AS BIGINT) AS v FROM segments
+    UNION ALL SELECT 'frequency', f_tier, frequency FROM segments
+    UNION ALL SELECT 'monetary', m_tier, monetary FROM segments
+) GROUP BY metric, tier
+"""
+
+INACTIVITY_BY_SEGMENT_SQL = SCORED_CUSTOMERS_SQL + f"""
+SELECT segment, bucket, CAST(count(*) AS BIGINT) AS customers,
+       {percent_sql("count(*)", "sum(count(*)) OVER (PARTITION BY segment)")} AS percent
+FROM (
+    SELECT segment,
+           CASE WHEN recency <= 90 THEN '< 3 month' WHEN recency <= 180 THEN '3 - 6 month'
+                WHEN recency <= 270 THEN '6 - 9 month' WHEN recency <= 360 THEN '9 - 12 month'
+                WHEN recency <= 450 THEN '12 - 15 month' WHEN recency <= 540 THEN '15 - 18 month'
+                WHEN recency <= 630 THEN '18 - 21 month' WHEN recency <= 720 THEN '21 - 24 month'
+                ELSE '> 2 year' END AS bucket
+    FROM segments
+) GROUP BY segment, bucket
+"""
+
+TOP_CUSTOMERS_BY_MONETARY_SQL = SCORED_CUSTOMERS_SQL + """
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY monetary DESC NULLS LAST, customer_id) AS INTEGER) AS position,
+           customer_id, monetary, frequency, recency, segment
+    FROM segments
+) WHERE position <= 100
+"""
+
+EXPORT_SEGMENT_MEMBERS_SQL = SCORED_CUSTOMERS_SQL + """
+SELECT customer_id, segment, rfm_score, monetary FROM segments
+"""
+
+_MIGRATION_CTES = SCORED_CUSTOMERS_SQL + scored_customers_sql(
+    "SELECT DISTINCT * FROM payment_history_17", PREVIOUS_AS_OF, prefix="prev_", leading=","
+) + """,
+migration AS (
+    SELECT coalesce(a.customer_id, b.customer_id) AS customer_id,
+           b.segment AS segment_2017, a.segment AS segment_2018
+    FROM segments a FULL OUTER JOIN prev_segments b ON a.customer_id = b.customer_id
+)
+"""
+
+SEGMENT_MIGRATION_SQL = _MIGRATION_CTES + "SELECT * FROM migration"
+
+SEGMENT_MIGRATION_MATRIX_SQL = _MIGRATION_CTES + f"""
+SELECT segment_2017, segment_2018, CAST(count(*) AS BIGINT) AS customers,
+       {percent_sql("count(*)", "sum(count(*)) OVER (PARTITION BY segment_2017)")} AS share_of_2017
+FROM migration GROUP BY segment_2017, segment_2018
 """

@@ -179,45 +179,56 @@ def build_segment_table_job(spark: SparkSession, data_dir: str, as_of: str = AS_
 # tables registered as views under their own names. Tests compare the Spark
 # jobs with them.
 
-SCORED_CUSTOMERS_SQL = """
-WITH scoring_rows AS (
+def scored_customers_sql(
+    source: str = "SELECT * FROM payment_history_17 UNION SELECT * FROM payment_history_18",
+    as_of: str = AS_OF,
+    prefix: str = "",
+    leading: str = "WITH",
+) -> str:
+    """DuckDB CTEs ending in ``<prefix>segments``: the segment table of ``source`` rows.
+
+    ``leading`` is ``WITH``, or ``,`` to continue an existing CTE list.
+    """
+    p = prefix
+    return f"""
+{leading} {p}scoring_rows AS (
     SELECT s.*
-    FROM (SELECT * FROM payment_history_17 UNION SELECT * FROM payment_history_18) s
+    FROM ({source}) s
     JOIN products p ON s.product_id = p.product_number
     WHERE s.message_id = 1 AND s.customer_id IS NOT NULL
 ),
-metrics AS (
+{p}metrics AS (
     SELECT customer_id,
-           CAST(date_diff('day', CAST(max(transaction_date) AS DATE), DATE '2018-12-31') AS INTEGER) AS recency,
+           CAST(date_diff('day', CAST(max(transaction_date) AS DATE), DATE '{as_of}') AS INTEGER) AS recency,
            CAST(count(order_id) AS BIGINT) AS frequency,
            CAST(sum(final_price) AS BIGINT) AS monetary
-    FROM scoring_rows GROUP BY customer_id
+    FROM {p}scoring_rows GROUP BY customer_id
 ),
-positions AS (
+{p}positions AS (
     SELECT *,
            rank() OVER (ORDER BY recency ASC) - 1 AS rb,
            rank() OVER (ORDER BY frequency DESC) - 1 AS fb,
            rank() OVER (ORDER BY monetary DESC NULLS LAST) - 1 AS mb,
            count(*) OVER () - 1 AS n1
-    FROM metrics
+    FROM {p}metrics
 ),
-tiers AS (
+{p}tiers AS (
     SELECT *,
            CAST(CASE WHEN 4 * rb <= n1 THEN 1 WHEN 2 * rb <= n1 THEN 2 WHEN 4 * rb <= 3 * n1 THEN 3 ELSE 4 END AS INTEGER) AS r_tier,
            CAST(CASE WHEN 4 * fb <= n1 THEN 1 WHEN 2 * fb <= n1 THEN 2 WHEN 4 * fb <= 3 * n1 THEN 3 ELSE 4 END AS INTEGER) AS f_tier,
            CAST(CASE WHEN 4 * mb <= n1 THEN 1 WHEN 2 * mb <= n1 THEN 2 WHEN 4 * mb <= 3 * n1 THEN 3 ELSE 4 END AS INTEGER) AS m_tier
-    FROM positions
+    FROM {p}positions
 ),
-scored AS (
+{p}scored AS (
     SELECT customer_id, recency, frequency, monetary,
            CASE WHEN n1 = 0 THEN 0.0 ELSE CAST(rb AS DOUBLE) / n1 END AS r_rank,
            CASE WHEN n1 = 0 THEN 0.0 ELSE CAST(fb AS DOUBLE) / n1 END AS f_rank,
            CASE WHEN n1 = 0 THEN 0.0 ELSE CAST(mb AS DOUBLE) / n1 END AS m_rank,
            r_tier, f_tier, m_tier,
            CAST(r_tier AS VARCHAR) || CAST(f_tier AS VARCHAR) || CAST(m_tier AS VARCHAR) AS rfm_score
-    FROM tiers
+    FROM {p}tiers
 ),
-segments AS (
+{p}segments AS (
     SELECT *,
            CASE
                WHEN rfm_score = '111' THEN 'Best Customers'
@@ -231,10 +242,13 @@ segments AS (
                WHEN regexp_full_match(rfm_score, '[12][23][234]') THEN 'Potential Loyalists'
                ELSE 'unknown'
            END AS segment
-    FROM scored
+    FROM {p}scored
 )
 """
 
+
+SCORED_CUSTOMERS_SQL = scored_customers_sql()
+
 BUILD_SEGMENT_TABLE_SQL = SCORED_CUSTOMERS_SQL + "SELECT * FROM segments"
 RFM_METRICS_SQL = SCORED_CUSTOMERS_SQL + "SELECT customer_id, recency, frequency, monetary FROM segments"
 RFM_RANKS_SQL = SCORED_CUSTOMERS_SQL + "SELECT customer_id, r_rank, f_rank, m_rank FROM segments"
