@@ -113,6 +113,11 @@ def month_index(ts: Column | str = "transaction_date") -> Column:
     return F.year(t) * 12 + F.month(t) - 1
 
 
+def epoch_micros(ts: Column | str = "transaction_date") -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, without any zone shift."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+
+
 def weekday_name(ts: Column | str = "transaction_date") -> Column:
     """English full weekday name (``'Monday'`` .. ``'Sunday'``) of a timestamp."""
     return F.date_format(_col(ts), "EEEE")

@@ -14,13 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payscope.functions.expressions import epoch_micros
+
 
 def _key_fields(col: str, descending: bool, nulls_last: bool) -> list[Column]:
     c = F.col(col)
     flag = c.isNull() if nulls_last else c.isNotNull()
     if descending:
         if col == "transaction_date":
-            value = -F.unix_micros(c.cast("timestamp"))
+            value = -epoch_micros(c)
         else:
             value = -c
     else:
