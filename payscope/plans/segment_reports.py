@@ -13,7 +13,7 @@ from payscope import AS_OF
 from payscope.functions.expressions import age_bucket, percent_sql
 from payscope.operators.shares import share_of_total
 from payscope.plans.segment_table import SCORED_CUSTOMERS_SQL, scored_customers_sql, segment_table
-from payscope.session import output_root
+from payscope.session import job_root
 from payscope.sources.tables import read_tables
 
 PREVIOUS_AS_OF = "2017-12-31"
@@ -191,7 +191,7 @@ def segment_migration_matrix_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def export_segment_members_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Publish one folder per segment under the output folder and read all back."""
-    root = f"{output_root(spark)}/segment_members"
+    root = job_root(spark, data_dir, "segment_members")
     path = export_segment_members(segment_table(spark, data_dir, as_of), root, as_of)
     schema = "customer_id BIGINT, rfm_score STRING, monetary BIGINT, segment STRING"
     back = spark.read.schema(schema).option("basePath", path).parquet(path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payscope.operators.payments import enrich_payments, semi_join_members, stack_periods
+from payscope.operators.payments import enrich_payments, segment_members, semi_join_members, stack_periods
 from payscope.plans.segment_table import SCORED_CUSTOMERS_SQL, members
 from payscope.sources.tables import read_tables
 
@@ -22,12 +22,18 @@ def segment_slice(
     products: bool = True,
     messages: bool = False,
     methods: bool = False,
+    segments: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows of ``segment``'s customers with the requested outcome and lookups joined."""
+    """Rows of ``segment``'s customers with the requested outcome and lookups joined.
+
+    Membership comes from ``segments`` when given (for example a saved segment
+    table), else from the standard segment table of ``data_dir``.
+    """
     t = read_tables(spark, data_dir)
     rows = stack_periods(*t.periods)
     rows = enrich_payments(rows, outcome=outcome)
-    rows = semi_join_members(rows, members(spark, data_dir, segment))
+    member_ids = segment_members(segments, segment) if segments is not None else members(spark, data_dir, segment)
+    rows = semi_join_members(rows, member_ids)
     return enrich_payments(
         rows,
         t.products if products else None,

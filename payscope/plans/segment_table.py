@@ -30,7 +30,7 @@ from payscope.operators.scoring import (
     scoring_input,
 )
 from payscope.operators.sizing import materialize
-from payscope.session import output_root
+from payscope.session import job_root
 from payscope.sources.schemas import SEGMENTS_SCHEMA
 from payscope.sources.tables import PERIOD_TABLES, file_stamp, read_tables, table_path
 
@@ -169,7 +169,7 @@ def rfm_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_segment_table_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Score all customers, save the table under the output folder and read it back."""
     t = read_tables(spark, data_dir)
-    root = f"{output_root(spark)}/segments"
+    root = job_root(spark, data_dir, "segments")
     save_segment_table(build_segment_table(t.periods, t.products, as_of), root, as_of)
     return load_segment_table(spark, root, as_of)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import SparkSession
 
 from payscope.operators.sizing import checkpoint_dir
@@ -53,3 +56,13 @@ def output_root(spark: SparkSession) -> str:
     if ckpt:
         return ckpt.rstrip("/") + "/payscope-output"
     raise ValueError("set payscope.output.dir or spark.checkpoint.dir to a shared folder")
+
+
+def job_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Output folder of job ``name`` for the tables of ``data_dir``.
+
+    Outputs of different data folders never mix: the folder carries a short
+    digest of the data folder's path.
+    """
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}/{tag}"

@@ -11,7 +11,6 @@ method), so it stays bounded by the number of keys.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Sequence
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from payscope import AS_OF
 from payscope.functions.expressions import is_success
-from payscope.session import output_root
+from payscope.session import job_root
 from payscope.sources.schemas import PAYMENT_COLUMNS, PAYMENTS_SCHEMA
 from payscope.sources.tables import PERIOD_TABLES, read_tables
 
@@ -121,8 +120,7 @@ def latest_state(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFra
 
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    base = f"{output_root(spark)}/streams/{name}-{tag}"
+    base = job_root(spark, data_dir, f"streams/{name}")
     return f"{base}/changes", f"{base}/checkpoint"
 
 
