@@ -58,18 +58,18 @@ def rfm_metrics(rows: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def metric_stats(metrics: DataFrame) -> dict[str, int]:
-    """Customer count and exact distinct-value counts of the three metrics, in one job.
+def metric_stats_exprs() -> dict[str, Column]:
+    """Aggregates giving the customer count and, per metric, an estimate of its
+    distinct values (NULL counting as one), used to choose the ranking path."""
+    out = {"n": F.count(F.lit(1))}
+    for c in METRIC_COLUMNS:
+        out[c] = F.approx_count_distinct(c) + F.max(F.col(c).isNull().cast("int"))
+    return out
 
-    NULL counts as one distinct value, as it takes one rank.
-    """
-    def distinct_with_null(c: str) -> Column:
-        return F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))
 
-    row = metrics.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[distinct_with_null(c).alias(c) for c in METRIC_COLUMNS],
-    ).first()
+def metric_stats(metrics: DataFrame) -> dict[str, int]:
+    """Customer count and estimated distinct values per metric, in one job."""
+    row = metrics.agg(*[e.alias(k) for k, e in metric_stats_exprs().items()]).first()
     return {k: int(row[k] or 0) for k in ("n", *METRIC_COLUMNS)}
 
 
@@ -82,6 +82,12 @@ def rfm_better_counts(
     a NULL monetary is worse than any value.
     """
     out = metrics
+    # Distinct counts are estimates: rank in one window only with a wide margin,
+    # otherwise let the ranking check the exact count itself.
+    def known(value: str) -> int | None:
+        estimate = int(stats[value] or 0)
+        return estimate if estimate * 2 <= local_max_values else None
+
     for value, better, asc in (
         ("recency", "r_better", True),
         ("frequency", "f_better", False),
@@ -89,7 +95,7 @@ def rfm_better_counts(
     ):
         out = better_counts(
             out, value, better, ascending=asc,
-            local_max_values=local_max_values, distinct_values=stats[value],
+            local_max_values=local_max_values, distinct_values=known(value),
         )
     return out
 
@@ -112,14 +118,15 @@ def rank_and_tier(
     metrics: DataFrame,
     cuts: tuple[float, ...] = TIER_CUTS,
     local_max_values: int = LOCAL_MAX_VALUES,
+    stats: dict[str, int] | None = None,
 ) -> DataFrame:
     """Add percent ranks (0 best, all 0 for a single customer) and tiers (1 best).
 
     ``metrics`` holds one row per customer; it is read several times, so pass
-    a materialized frame.
+    a materialized frame. ``stats`` (from :func:`metric_stats_exprs`) saves a pass.
     """
-    stats = metric_stats(metrics)
-    n = stats["n"]
+    stats = stats if stats is not None else metric_stats(metrics)
+    n = int(stats["n"])
     counted = rfm_better_counts(metrics, stats, local_max_values)
     return counted.select(
         *metrics.columns,
@@ -170,7 +177,8 @@ def score_customers(
     cuts: tuple[float, ...] = TIER_CUTS,
     rules=SEGMENT_RULES,
     local_max_values: int = LOCAL_MAX_VALUES,
+    stats: dict[str, int] | None = None,
 ) -> DataFrame:
     """Full per-customer segment table from per-customer metrics."""
-    tiers = rank_and_tier(metrics, cuts, local_max_values)
+    tiers = rank_and_tier(metrics, cuts, local_max_values, stats)
     return rfm_segments(rfm_scores(tiers), rules).select(*SEGMENT_TABLE_COLUMNS)

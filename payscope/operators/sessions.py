@@ -31,17 +31,26 @@ def sessionize(
     rows: DataFrame,
     gap_seconds: int = SESSION_GAP_SECONDS,
     bucket_seconds: int = BUCKET_SECONDS,
+    distinct: bool = False,
 ) -> DataFrame:
-    """One row per session: customer, start, end, attempts, successful, successful amount."""
+    """One row per session: customer, start, end, attempts, successful, successful amount.
+
+    With ``distinct=True`` whole-row repeats are removed first. Rows are
+    hash-partitioned once by customer and time bucket; removing repeats, the
+    per-timestamp reduction, the in-bucket window and the bucket summary all
+    reuse that partitioning.
+    """
     gap = F.lit(gap_seconds * 1_000_000)
-    per_ts = rows.groupBy("customer_id", "transaction_date").agg(
+    keyed = rows.withColumn("_b", F.floor(epoch_micros("transaction_date") / F.lit(bucket_seconds * 1_000_000)))
+    keyed = keyed.repartition("customer_id", "_b")
+    if distinct:
+        keyed = keyed.distinct()
+    per_ts = keyed.groupBy("customer_id", "_b", "transaction_date").agg(
         F.count(F.lit(1)).alias("_attempts"),
         F.count(F.when(is_success(), F.lit(1))).alias("_ok"),
         F.sum(F.when(is_success(), F.col("final_price").cast("long"))).alias("_amount"),
     )
-    per_ts = per_ts.withColumn("_t", epoch_micros("transaction_date")).withColumn(
-        "_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000))
-    )
+    per_ts = per_ts.withColumn("_t", epoch_micros("transaction_date"))
     in_bucket = Window.partitionBy("customer_id", "_b").orderBy("_t")
     prev = F.lag("_t").over(in_bucket)
     per_ts = per_ts.withColumn("_inner_start", F.when(prev.isNotNull() & (F.col("_t") - prev > gap), F.col("_t")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 2_000_000
@@ -63,6 +63,23 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.persist()
 
 
+def materialize_observed(df: DataFrame, name: str, metrics: dict) -> tuple[DataFrame, dict]:
+    """:func:`materialize` that also returns aggregate ``metrics`` of the rows.
+
+    With a checkpoint folder the metrics are observed while the rows are
+    written, so they cost no extra pass over the data.
+    """
+    spark = df.sparkSession
+    exprs = [e.alias(k) for k, e in metrics.items()]
+    if checkpoint_dir(spark):
+        obs = Observation(f"{name}-{uuid.uuid4().hex}")
+        path = scratch_path(spark, name)
+        df.observe(obs, *exprs).write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path), dict(obs.get)
+    kept = df.persist()
+    return kept, kept.agg(*exprs).first().asDict()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for an intermediate table."""
     folder = checkpoint_dir(spark)

@@ -9,6 +9,7 @@ from payscope.functions.expressions import is_promoted, is_success, month_label,
 from payscope.operators.payments import join_methods, stack_periods
 from payscope.operators.sessions import sessionize
 from payscope.operators.shares import share_of_total
+from payscope.sources.schemas import PAYMENT_COLUMNS
 from payscope.plans.segment_slices import all_customer_rows, slice_sql
 from payscope.sources.tables import read_tables
 
@@ -67,19 +68,41 @@ def channel_mix_by_month(rows: DataFrame) -> DataFrame:
     ).orderBy("month", F.desc("num_order"), "online_offline")
 
 
-def order_attempt_outcomes(distinct_rows: DataFrame) -> DataFrame:
-    """Per order: attempts, failed attempts, whether it succeeded, first and last attempt."""
-    return (
-        distinct_rows.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count(F.lit(1)).alias("attempts"),
-            F.count(F.when(~is_success(), F.lit(1))).alias("failed_attempts"),
-            F.coalesce(F.max(is_success()), F.lit(False)).alias("succeeded"),
-            F.min("transaction_date").alias("first_attempt"),
-            F.max("transaction_date").alias("last_attempt"),
-            F.countDistinct("customer_id").alias("customers"),
-        )
+def order_attempt_outcomes(rows: DataFrame) -> DataFrame:
+    """Per order: attempts, failed attempts, whether it succeeded, first and last attempt.
+
+    Whole-row repeats are removed first. The rows are hash-partitioned by
+    ``order_id`` once; removing repeats and both aggregation steps then reuse
+    that partitioning, so the plan has a single shuffle. Customers per order
+    are counted from a per-(order, customer) step instead of a distinct
+    aggregate.
+    """
+    keyed = rows.select(*PAYMENT_COLUMNS).where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
+    per_customer = keyed.groupBy("order_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("_attempts"),
+        F.count(F.when(~is_success(), F.lit(1))).alias("_failed"),
+        F.max(is_success()).alias("_ok"),
+        F.min("transaction_date").alias("_first"),
+        F.max("transaction_date").alias("_last"),
+    )
+    return per_customer.groupBy("order_id").agg(
+        F.sum("_attempts").cast("long").alias("attempts"),
+        F.sum("_failed").cast("long").alias("failed_attempts"),
+        F.coalesce(F.max("_ok"), F.lit(False)).alias("succeeded"),
+        F.min("_first").alias("first_attempt"),
+        F.max("_last").alias("last_attempt"),
+        F.count("customer_id").alias("customers"),
+    )
+
+
+def payment_sessions(rows: DataFrame) -> DataFrame:
+    """Sessions of each customer's attempts, split by more than 30 minutes of inactivity.
+
+    Whole-row repeats are removed inside the sessionization, on the same
+    partitioning its first steps use.
+    """
+    return sessionize(rows.where(F.col("customer_id").isNotNull()), distinct=True).select(
+        "customer_id", "session_start", "session_end", "attempts", "successful", "amount"
     )
 
 
@@ -108,7 +131,7 @@ def channel_mix_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_attempt_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_attempt_outcomes(stack_periods(*read_tables(spark, data_dir).periods, distinct=True))
+    return order_attempt_outcomes(stack_periods(*read_tables(spark, data_dir).periods))
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
@@ -155,15 +178,9 @@ WHERE order_id IS NOT NULL GROUP BY order_id
 """
 
 
-def payment_sessions(distinct_rows: DataFrame) -> DataFrame:
-    """Sessions of each customer's attempts, split by more than 30 minutes of inactivity."""
-    return sessionize(distinct_rows.where(F.col("customer_id").isNotNull())).select(
-        "customer_id", "session_start", "session_end", "attempts", "successful", "amount"
-    )
-
 
 def payment_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payment_sessions(stack_periods(*read_tables(spark, data_dir).periods, distinct=True))
+    return payment_sessions(stack_periods(*read_tables(spark, data_dir).periods))
 
 
 PAYMENT_SESSIONS_SQL = """

@@ -11,16 +11,16 @@ from pyspark.sql import types as T
 from payscope import AS_OF
 from payscope.functions.expressions import is_success
 from payscope.operators.payments import join_products, stack_periods
-from payscope.operators.scoring import score_customers
-from payscope.operators.sizing import materialize
+from payscope.operators.scoring import metric_stats_exprs, score_customers
+from payscope.operators.sizing import materialize_observed
 from payscope.plans import cohort_reports, mix, promotions, purchases
 from payscope.plans.segment_slices import segment_slice
 from payscope.plans.segment_table import (
     BEST,
     LOST_BAD,
-    build_segment_table,
     load_segment_table,
     save_segment_table,
+    segment_table,
 )
 from payscope.session import job_root
 from payscope.sources.schemas import PAYMENT_COLUMNS, PAYMENTS_SCHEMA
@@ -130,7 +130,8 @@ def refresh_segment_table(
             F.col("_p_mon").isNull() & F.col("_d_mon").isNull(), F.lit(None).cast("long")
         ).otherwise(F.coalesce("_p_mon", F.lit(0)) + F.coalesce("_d_mon", F.lit(0))).alias("monetary"),
     )
-    return score_customers(materialize(merged, "refreshed-metrics"))
+    metrics, stats = materialize_observed(merged, "refreshed-metrics", metric_stats_exprs())
+    return score_customers(metrics, stats=stats)
 
 
 REFRESH_FROM = (2017, "2017-12-31")
@@ -142,7 +143,7 @@ def refresh_segment_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     root = job_root(spark, data_dir, "refreshed_segments")
     (old_year, old_as_of), (new_year, new_as_of) = REFRESH_FROM, REFRESH_TO
-    save_segment_table(build_segment_table([t.period(old_year)], t.products, old_as_of), root, old_as_of)
+    save_segment_table(segment_table(spark, data_dir, old_as_of, years=(old_year,)), root, old_as_of)
     previous = load_segment_table(spark, root, old_as_of)
     refreshed = refresh_segment_table(previous, old_as_of, [t.period(old_year)], t.period(new_year), t.products, new_as_of)
     save_segment_table(refreshed, root, new_as_of)
@@ -207,9 +208,8 @@ def run_segment_reports(
 
 def _saved_segments(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The saved segment table of ``data_dir`` for ``as_of``, building and saving it first."""
-    t = read_tables(spark, data_dir)
     root = job_root(spark, data_dir, "segments")
-    save_segment_table(build_segment_table(t.periods, t.products, as_of), root, as_of)
+    save_segment_table(segment_table(spark, data_dir, as_of), root, as_of)
     return load_segment_table(spark, root, as_of)
 
 

@@ -25,11 +25,12 @@ from payscope.operators.payments import (
 )
 from payscope.operators.scoring import (
     SEGMENT_TABLE_COLUMNS,
+    metric_stats_exprs,
     rfm_metrics,
     score_customers,
     scoring_input,
 )
-from payscope.operators.sizing import materialize
+from payscope.operators.sizing import materialize, materialize_observed
 from payscope.session import job_root
 from payscope.sources.schemas import SEGMENTS_SCHEMA
 from payscope.sources.tables import PERIOD_TABLES, file_stamp, read_tables, table_path
@@ -49,8 +50,10 @@ def build_segment_table(
     The per-customer metrics are materialized once: the three rankings and the
     final join each read them.
     """
-    metrics = materialize(rfm_metrics(scoring_input(periods, products, where), as_of), "rfm-metrics")
-    return score_customers(metrics)
+    metrics, stats = materialize_observed(
+        rfm_metrics(scoring_input(periods, products, where), as_of), "rfm-metrics", metric_stats_exprs()
+    )
+    return score_customers(metrics, stats=stats)
 
 
 def save_segment_table(segments: DataFrame, root: str, as_of: str) -> str:
@@ -168,9 +171,8 @@ def rfm_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_segment_table_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Score all customers, save the table under the output folder and read it back."""
-    t = read_tables(spark, data_dir)
     root = job_root(spark, data_dir, "segments")
-    save_segment_table(build_segment_table(t.periods, t.products, as_of), root, as_of)
+    save_segment_table(segment_table(spark, data_dir, as_of), root, as_of)
     return load_segment_table(spark, root, as_of)
 
 
