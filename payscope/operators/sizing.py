@@ -19,10 +19,10 @@ BROADCAST_MAX_ROWS = 2_000_000
 def row_count_at_most(df: DataFrame, max_rows: int) -> int | None:
     """Row count of ``df`` if it is at most ``max_rows``, else ``None``.
 
-    Only ``max_rows + 1`` rows are ever counted, so the check stays cheap on a
-    large input.
+    A plain count: every task counts its own rows and only the per-task
+    counts travel, whatever the size of ``df``.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return n if n <= max_rows else None
 
 

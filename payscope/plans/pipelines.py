@@ -201,7 +201,7 @@ def run_segment_reports(
     for name, report, slice_args in reports:
         rows = segment_slice(spark, data_dir, segment, segments=segments, **slice_args)
         path = f"{out_root.rstrip('/')}/as_of={as_of}/{name}"
-        report(rows).coalesce(1).write.mode("overwrite").parquet(path)
+        report(rows).write.mode("overwrite").parquet(path)
         summary.append((segment, name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(summary, RUN_SCHEMA)
 

@@ -135,12 +135,13 @@ def segment_migration_matrix(migration: DataFrame) -> DataFrame:
 def export_segment_members(segments: DataFrame, root: str, as_of: str) -> str:
     """Write each segment's members to its own folder ``root/as_of=<date>/segment=<label>``.
 
-    A rerun for the same date replaces that date's folders only.
+    A rerun for the same date replaces that date's folders only. Rows are not
+    regrouped by segment before writing, so a large segment is written by
+    many tasks in parallel rather than by one.
     """
     (
         segments.select("customer_id", "segment", "rfm_score", "monetary")
         .withColumn("as_of", F.lit(as_of))
-        .repartition("segment")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of", "segment")
