@@ -14,17 +14,22 @@ work is split into fixed time buckets:
    effect into each bucket and decides whether its first attempt starts one.
 4. Each attempt's session start is its bucket-internal start, else the one
    carried in; sessions are then plain aggregates.
+
+Attempts without a timestamp fall in their own bucket, ordered before every
+real one, and form one session per customer with no start or end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.expressions import epoch_micros, is_success
 
 SESSION_GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 3600
+NO_TIME_BUCKET = -(2**63)
+"""Bucket of attempts without a timestamp; it sorts before every real bucket."""
 
 
 def sessionize(
@@ -40,8 +45,7 @@ def sessionize(
     per-timestamp reduction, the in-bucket window and the bucket summary all
     reuse that partitioning.
     """
-    gap = F.lit(gap_seconds * 1_000_000)
-    keyed = rows.withColumn("_b", F.floor(epoch_micros("transaction_date") / F.lit(bucket_seconds * 1_000_000)))
+    keyed = rows.withColumn("_b", time_bucket(bucket_seconds))
     keyed = keyed.repartition("customer_id", "_b")
     if distinct:
         keyed = keyed.distinct()
@@ -50,6 +54,38 @@ def sessionize(
         F.count(F.when(is_success(), F.lit(1))).alias("_ok"),
         F.sum(F.when(is_success(), F.col("final_price").cast("long"))).alias("_amount"),
     )
+    return sessions_of_points(per_ts, gap_seconds)
+
+
+def time_bucket(bucket_seconds: int = BUCKET_SECONDS) -> Column:
+    """Number of the fixed time bucket ``transaction_date`` falls in (``NO_TIME_BUCKET`` without one)."""
+    bucket = F.floor(epoch_micros("transaction_date") / F.lit(bucket_seconds * 1_000_000))
+    return F.coalesce(bucket, F.lit(NO_TIME_BUCKET).cast("long"))
+
+
+def attempt_points(rows: DataFrame) -> DataFrame:
+    """Attempts reduced to one row per customer and timestamp: attempts, successful, successful amount."""
+    return rows.groupBy("customer_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("_attempts"),
+        F.count(F.when(is_success(), F.lit(1))).alias("_ok"),
+        F.sum(F.when(is_success(), F.col("final_price").cast("long"))).alias("_amount"),
+    )
+
+
+def sessionize_points(
+    points: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
+    """Sessions of partial :func:`attempt_points` rows; one timestamp may appear several times."""
+    keyed = points.withColumn("_b", time_bucket(bucket_seconds)).repartition("customer_id", "_b")
+    per_ts = keyed.groupBy("customer_id", "_b", "transaction_date").agg(
+        F.sum("_attempts").alias("_attempts"), F.sum("_ok").alias("_ok"), F.sum("_amount").alias("_amount")
+    )
+    return sessions_of_points(per_ts, gap_seconds)
+
+
+def sessions_of_points(per_ts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of rows with one row per customer, bucket ``_b`` and timestamp (steps 2 to 4)."""
+    gap = F.lit(gap_seconds * 1_000_000)
     per_ts = per_ts.withColumn("_t", epoch_micros("transaction_date"))
     in_bucket = Window.partitionBy("customer_id", "_b").orderBy("_t")
     prev = F.lag("_t").over(in_bucket)

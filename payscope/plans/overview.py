@@ -98,6 +98,8 @@ def order_attempt_outcomes(rows: DataFrame) -> DataFrame:
 def payment_sessions(rows: DataFrame) -> DataFrame:
     """Sessions of each customer's attempts, split by more than 30 minutes of inactivity.
 
+    Attempts without a timestamp make one session per customer with no start or end.
+
     Whole-row repeats are removed inside the sessionization, on the same
     partitioning its first steps use.
     """
@@ -189,12 +191,13 @@ WITH r AS (
     WHERE customer_id IS NOT NULL
 ),
 o AS (
-    SELECT *, CASE WHEN lag(transaction_date) OVER w IS NULL
+    SELECT *, CASE WHEN transaction_date IS NULL THEN 0
+                   WHEN lag(transaction_date) OVER w IS NULL
                      OR transaction_date - lag(transaction_date) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st
-    FROM r WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_date)
+    FROM r WINDOW w AS (PARTITION BY customer_id, transaction_date IS NULL ORDER BY transaction_date)
 ),
 s AS (
-    SELECT *, sum(st) OVER (PARTITION BY customer_id ORDER BY transaction_date
+    SELECT *, sum(st) OVER (PARTITION BY customer_id, transaction_date IS NULL ORDER BY transaction_date
                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
     FROM o
 )

@@ -124,7 +124,8 @@ def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
     return f"{base}/changes", f"{base}/checkpoint"
 
 
-def _payment_glob(data_dir: str) -> str:
+def payment_glob(data_dir: str) -> str:
+    """Glob matching the yearly payment tables of ``data_dir``."""
     names = sorted(PERIOD_TABLES.values())
     return os.path.join(data_dir, "{" + ",".join(f"{n}.parquet" for n in names) + "}")
 
@@ -135,7 +136,7 @@ def _payment_glob(data_dir: str) -> str:
 def customer_metrics_stream_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Maintain per-customer RFM metrics from the payment stream and return the current table."""
     changes, ckpt = _stream_dirs(spark, data_dir, "customer_metrics")
-    updates = customer_metrics_updates(payment_stream(spark, _payment_glob(data_dir)), read_tables(spark, data_dir).products)
+    updates = customer_metrics_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).products)
     write_changes(updates, changes, ckpt)
     state = latest_state(spark, changes, ["customer_id"])
     return state.select(
@@ -149,7 +150,7 @@ def customer_metrics_stream_job(spark: SparkSession, data_dir: str, as_of: str =
 def hourly_orders_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain successful orders and revenue per event-time hour; return the current table."""
     changes, ckpt = _stream_dirs(spark, data_dir, "hourly_orders")
-    updates = hourly_orders_updates(payment_stream(spark, _payment_glob(data_dir)), read_tables(spark, data_dir).products)
+    updates = hourly_orders_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).products)
     write_changes(updates, changes, ckpt)
     return latest_state(spark, changes, ["window_start"]).select(
         F.col("window_start").cast("timestamp_ntz").alias("window_start"),
@@ -161,7 +162,7 @@ def hourly_orders_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_rate_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain attempts and failures per ten-minute window and method; return the current table."""
     changes, ckpt = _stream_dirs(spark, data_dir, "failure_rate")
-    updates = failure_rate_updates(payment_stream(spark, _payment_glob(data_dir)), read_tables(spark, data_dir).methods)
+    updates = failure_rate_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).methods)
     write_changes(updates, changes, ckpt)
     state = latest_state(spark, changes, ["window_start", "name"])
     return state.select(

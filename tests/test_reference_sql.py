@@ -21,6 +21,7 @@ from payscope.plans import (
     segment_table,
 )
 from payscope.streaming import jobs as streams
+from payscope.streaming import sessions as stream_sessions
 from tests import oracle
 
 CASES = {
@@ -102,6 +103,7 @@ CASES = {
     "customer_metrics_stream": (streams.customer_metrics_stream_job, segment_table.RFM_METRICS_SQL),
     "hourly_orders_stream": (streams.hourly_orders_stream_job, streams.HOURLY_ORDERS_STREAM_SQL),
     "failure_rate_stream": (streams.failure_rate_stream_job, streams.FAILURE_RATE_STREAM_SQL),
+    "payment_sessions_stream": (stream_sessions.payment_sessions_stream_job, overview.PAYMENT_SESSIONS_SQL),
     "ingest_payment_history": (pipelines.ingest_payment_history_job, pipelines.INGEST_PAYMENT_HISTORY_SQL),
     "refresh_segment_table": (pipelines.refresh_segment_table_job, segment_table.BUILD_SEGMENT_TABLE_SQL),
 }
