@@ -18,10 +18,12 @@ counts themselves are exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.operators.sizing import row_count_at_most
+from payscope.operators.sizing import bounded_broadcast, row_count_at_most
 
 LOCAL_MAX_VALUES = 1_000_000
 """Most distinct values ranked in one window task before bucketing is used."""
@@ -55,16 +57,22 @@ def better_counts(
     local_max_values: int = LOCAL_MAX_VALUES,
     buckets: int = RANK_BUCKETS,
     distinct_values: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``out``: the number of rows of ``df`` whose ``value`` is strictly better.
 
     ``ascending=True`` means smaller is better and NULL is best; otherwise
     larger is better and NULL is worst. Equal values get equal counts.
     ``distinct_values``, when known, is the exact number of distinct values
-    (NULL counting as one) and saves the size check.
+    (NULL counting as one) and saves the size check. With ``by``, rows are
+    compared only within their group of ``by`` values; the groups (a month
+    end, say) are expected to be few.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    by = list(by)
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    if by:
+        before = before.partitionBy(*by)
     if distinct_values is None:
         few = row_count_at_most(counts, local_max_values) is not None
     else:
@@ -74,7 +82,7 @@ def better_counts(
         ranked = counts.withColumn(
             out, F.coalesce(F.sum("_n").over(before.orderBy(_order(value, ascending))), F.lit(0))
         )
-        ranked = F.broadcast(ranked.select(F.col(value).alias("_v"), out))
+        ranked = F.broadcast(ranked.select(*by, F.col(value).alias("_v"), out))
     else:
         probs = [i / buckets for i in range(1, buckets)]
         bounds = sorted(set(counts.approxQuantile(value, probs, 1.0 / (4 * buckets))))
@@ -86,19 +94,24 @@ def better_counts(
             bucket = F.when(F.col(value).isNull(), F.lit(k + 1)).otherwise(F.lit(k) - idx)
         keyed = counts.withColumn("_b", bucket)
         offsets = (
-            keyed.groupBy("_b")
+            keyed.groupBy(*by, "_b")
             .agg(F.sum("_n").alias("_bn"))
             .withColumn("_off", F.coalesce(F.sum("_bn").over(before.orderBy("_b")), F.lit(0)))
-            .select("_b", "_off")
+            .select(*by, "_b", "_off")
         )
-        # At most k + 2 bucket rows: a proven bound for the broadcast.
-        within = Window.partitionBy("_b").orderBy(_order(value, ascending)).rowsBetween(
+        # At most k + 2 bucket rows per group: broadcast outright without groups,
+        # after a size check with them.
+        offsets = bounded_broadcast(offsets) if by else F.broadcast(offsets)
+        within = Window.partitionBy(*by, "_b").orderBy(_order(value, ascending)).rowsBetween(
             Window.unboundedPreceding, -1
         )
         ranked = (
-            keyed.join(F.broadcast(offsets), "_b")
+            keyed.join(offsets, [*by, "_b"])
             .withColumn(out, F.col("_off") + F.coalesce(F.sum("_n").over(within), F.lit(0)))
-            .select(F.col(value).alias("_v"), out)
+            .select(*by, F.col(value).alias("_v"), out)
         )
-    joined = df.join(ranked, df[value].eqNullSafe(ranked["_v"]), "inner")
-    return joined.drop("_v")
+    cond = df[value].eqNullSafe(ranked["_v"])
+    for c in by:
+        cond = cond & (df[c] == ranked[c])
+    joined = df.join(ranked, cond, "inner")
+    return joined.drop("_v", *[ranked[c] for c in by])

@@ -100,20 +100,33 @@ def rfm_better_counts(
     return out
 
 
-def _rank(better: str, n: int) -> Column:
+def _rank(better: str, n: int | Column) -> Column:
+    """``better / (n - 1)``, or 0 for a single customer; ``n`` may be a per-row column."""
+    if isinstance(n, Column):
+        return F.when(n > 1, (F.col(better) / (n - 1)).cast("double")).otherwise(F.lit(0.0))
     return (F.col(better) / F.lit(n - 1)).cast("double") if n > 1 else F.lit(0.0)
 
 
-def _tier(better: str, n: int, cuts: tuple[float, ...]) -> Column:
+def _tier(better: str, n: int | Column, cuts: tuple[float, ...]) -> Column:
     """Tier from an exact comparison of ``better / (n - 1)`` with each cut."""
+    span = (F.greatest(n - 1, F.lit(0)) if isinstance(n, Column) else F.lit(max(n - 1, 0))).cast("long")
     expr = None
     for i, cut in enumerate(cuts, start=1):
         frac = Fraction(str(cut))
-        cond = F.col(better) * F.lit(frac.denominator) <= F.lit(frac.numerator * max(n - 1, 0))
+        cond = F.col(better) * F.lit(frac.denominator) <= span * F.lit(frac.numerator)
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
     return expr.otherwise(F.lit(len(cuts) + 1)).cast("int")
 
 
+def rank_tier_columns(n: int | Column, cuts: tuple[float, ...] = TIER_CUTS) -> list[Column]:
+    """Percent rank and tier columns from the ``*_better`` counts among ``n`` customers."""
+    betters = ("r_better", "f_better", "m_better")
+    return [
+        *[_rank(b, n).alias(r) for b, r in zip(betters, RANK_COLUMNS)],
+        *[_tier(b, n, cuts).alias(t) for b, t in zip(betters, TIER_COLUMNS)],
+    ]
+
+
 def rank_and_tier(
     metrics: DataFrame,
     cuts: tuple[float, ...] = TIER_CUTS,
@@ -128,11 +141,7 @@ def rank_and_tier(
     stats = stats if stats is not None else metric_stats(metrics)
     n = int(stats["n"])
     counted = rfm_better_counts(metrics, stats, local_max_values)
-    return counted.select(
-        *metrics.columns,
-        *[_rank(b, n).alias(r) for b, r in zip(("r_better", "f_better", "m_better"), RANK_COLUMNS)],
-        *[_tier(b, n, cuts).alias(t) for b, t in zip(("r_better", "f_better", "m_better"), TIER_COLUMNS)],
-    )
+    return counted.select(*metrics.columns, *rank_tier_columns(n, cuts))
 
 
 def rfm_scores(tiers: DataFrame) -> DataFrame:
