@@ -34,7 +34,7 @@ from payscope.operators.scoring import (
     rfm_scores,
     rfm_segments,
 )
-from payscope.operators.sizing import bounded_broadcast
+from payscope.operators.sizing import bounded_broadcast, materialize
 
 MONTHLY_SEGMENT_COLUMNS = [
     "month_end",
@@ -55,10 +55,14 @@ def month_end_metrics(rows: DataFrame) -> DataFrame:
     dated = rows.where(F.col("transaction_date").isNotNull()).withColumn(
         "_m", F.trunc(F.col("transaction_date").cast("date"), "month")
     )
-    monthly = dated.groupBy("customer_id", "_m").agg(
-        F.max("transaction_date").cast("date").alias("_last"),
-        F.count("order_id").cast("long").alias("_orders"),
-        F.sum(F.col("final_price").cast("long")).alias("_spend"),
+    # Written once: the data's last month is read from these rows, not from another pass over the payments.
+    monthly = materialize(
+        dated.groupBy("customer_id", "_m").agg(
+            F.max("transaction_date").cast("date").alias("_last"),
+            F.count("order_id").cast("long").alias("_orders"),
+            F.sum(F.col("final_price").cast("long")).alias("_spend"),
+        ),
+        "customer-months",
     )
     last_month = F.lit(monthly.agg(F.max("_m")).first()[0]).cast("date")
     upto = Window.partitionBy("customer_id").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
