@@ -206,12 +206,25 @@ def scored_customers_sql(
            CAST(sum(final_price) AS BIGINT) AS monetary
     FROM {p}scoring_rows GROUP BY customer_id
 ),
+""" + ranked_segments_sql(p)
+
+
+def ranked_segments_sql(prefix: str = "", by: str | None = None) -> str:
+    """DuckDB CTEs from ``<prefix>metrics`` to ``<prefix>segments``: ranks, tiers, scores, segments.
+
+    With ``by``, customers are ranked only against rows with the same ``by`` value,
+    and the column is kept first.
+    """
+    p = prefix
+    part = f"PARTITION BY {by} " if by else ""
+    keep = f"{by}, " if by else ""
+    return f"""
 {p}positions AS (
     SELECT *,
-           rank() OVER (ORDER BY recency ASC) - 1 AS rb,
-           rank() OVER (ORDER BY frequency DESC) - 1 AS fb,
-           rank() OVER (ORDER BY monetary DESC NULLS LAST) - 1 AS mb,
-           count(*) OVER () - 1 AS n1
+           rank() OVER ({part}ORDER BY recency ASC) - 1 AS rb,
+           rank() OVER ({part}ORDER BY frequency DESC) - 1 AS fb,
+           rank() OVER ({part}ORDER BY monetary DESC NULLS LAST) - 1 AS mb,
+           count(*) OVER ({part}) - 1 AS n1
     FROM {p}metrics
 ),
 {p}tiers AS (
@@ -222,7 +235,7 @@ def scored_customers_sql(
     FROM {p}positions
 ),
 {p}scored AS (
-    SELECT customer_id, recency, frequency, monetary,
+    SELECT {keep}customer_id, recency, frequency, monetary,
            CASE WHEN n1 = 0 THEN 0.0 ELSE CAST(rb AS DOUBLE) / n1 END AS r_rank,
            CASE WHEN n1 = 0 THEN 0.0 ELSE CAST(fb AS DOUBLE) / n1 END AS f_rank,
            CASE WHEN n1 = 0 THEN 0.0 ELSE CAST(mb AS DOUBLE) / n1 END AS m_rank,

@@ -17,6 +17,7 @@ from payscope.plans import (
     pipelines,
     promotions,
     purchases,
+    segment_history,
     segment_reports,
     segment_table,
 )
@@ -104,6 +105,9 @@ CASES = {
     "hourly_orders_stream": (streams.hourly_orders_stream_job, streams.HOURLY_ORDERS_STREAM_SQL),
     "failure_rate_stream": (streams.failure_rate_stream_job, streams.FAILURE_RATE_STREAM_SQL),
     "payment_sessions_stream": (stream_sessions.payment_sessions_stream_job, overview.PAYMENT_SESSIONS_SQL),
+    "monthly_segment_snapshots": (
+        segment_history.monthly_segment_snapshots_job, segment_history.MONTHLY_SEGMENT_SNAPSHOTS_SQL),
+    "segment_migrations": (segment_history.segment_migrations_job, segment_history.SEGMENT_MIGRATIONS_SQL),
     "ingest_payment_history": (pipelines.ingest_payment_history_job, pipelines.INGEST_PAYMENT_HISTORY_SQL),
     "refresh_segment_table": (pipelines.refresh_segment_table_job, segment_table.BUILD_SEGMENT_TABLE_SQL),
 }
