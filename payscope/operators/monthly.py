@@ -102,7 +102,9 @@ def score_by_month(
         ("frequency", "f_better", False),
         ("monetary", "m_better", False),
     ):
-        out = better_counts(out, value, better, ascending=asc, local_max_values=local_max_values, by=["month_end"])
+        out = better_counts(
+            out, value, better, ascending=asc, local_max_values=local_max_values, by=["month_end"], counts_from=metrics
+        )
     tiers = out.join(sizes, "month_end").select(*metrics.columns, *rank_tier_columns(F.col("_n"), cuts))
     return rfm_segments(rfm_scores(tiers), rules).select(*MONTHLY_SEGMENT_COLUMNS)
 

@@ -58,6 +58,7 @@ def better_counts(
     buckets: int = RANK_BUCKETS,
     distinct_values: int | None = None,
     by: Sequence[str] = (),
+    counts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the number of rows of ``df`` whose ``value`` is strictly better.
 
@@ -66,10 +67,16 @@ def better_counts(
     ``distinct_values``, when known, is the exact number of distinct values
     (NULL counting as one) and saves the size check. With ``by``, rows are
     compared only within their group of ``by`` values; the groups (a month
-    end, say) are expected to be few.
+    end, say) are expected to be few. ``counts_from``, when given, holds the
+    same rows as ``df`` with fewer columns (the frame ``df`` was derived from
+    by adding columns); values are counted there, so chained rankings do not
+    recompute the earlier ones.
     """
     by = list(by)
-    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    # Group columns travel under their own names, so the join back is unambiguous.
+    group_keys = [F.col(c).alias(f"_by{i}") for i, c in enumerate(by)]
+    source = counts_from if counts_from is not None else df
+    counts = source.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     if by:
         before = before.partitionBy(*by)
@@ -82,7 +89,7 @@ def better_counts(
         ranked = counts.withColumn(
             out, F.coalesce(F.sum("_n").over(before.orderBy(_order(value, ascending))), F.lit(0))
         )
-        ranked = F.broadcast(ranked.select(*by, F.col(value).alias("_v"), out))
+        ranked = F.broadcast(ranked.select(*group_keys, F.col(value).alias("_v"), out))
     else:
         probs = [i / buckets for i in range(1, buckets)]
         bounds = sorted(set(counts.approxQuantile(value, probs, 1.0 / (4 * buckets))))
@@ -108,10 +115,10 @@ def better_counts(
         ranked = (
             keyed.join(offsets, [*by, "_b"])
             .withColumn(out, F.col("_off") + F.coalesce(F.sum("_n").over(within), F.lit(0)))
-            .select(*by, F.col(value).alias("_v"), out)
+            .select(*group_keys, F.col(value).alias("_v"), out)
         )
     cond = df[value].eqNullSafe(ranked["_v"])
-    for c in by:
-        cond = cond & (df[c] == ranked[c])
+    for i, c in enumerate(by):
+        cond = cond & (df[c] == ranked[f"_by{i}"])
     joined = df.join(ranked, cond, "inner")
-    return joined.drop("_v", *[ranked[c] for c in by])
+    return joined.drop("_v", *[f"_by{i}" for i in range(len(by))])

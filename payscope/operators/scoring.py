@@ -95,7 +95,7 @@ def rfm_better_counts(
     ):
         out = better_counts(
             out, value, better, ascending=asc,
-            local_max_values=local_max_values, distinct_values=known(value),
+            local_max_values=local_max_values, distinct_values=known(value), counts_from=metrics,
         )
     return out
 
