@@ -30,6 +30,24 @@ def test_better_counts_equal_percent_rank(spark, ascending, local_max, distinct)
     assert diff == 0
 
 
+@pytest.mark.parametrize("ascending", [True, False])
+@pytest.mark.parametrize("local_max", [0, 1_000_000])
+def test_grouped_better_counts_equal_partitioned_rank(spark, ascending, local_max):
+    # Groups of very different sizes, one of them a single row, with NULL values and a NULL-free group.
+    rows = [(i, v, i % 3 if i < 2990 else 3) for i, v in _values(11, 3000, 40, 0.05)]
+    rows.append((3000, None, 4))
+    rows += [(3001 + i, i % 5, 5) for i in range(20)]
+    df = spark.createDataFrame(rows, "id long, v long, g long").repartition(5)
+    base = df.select("id", "v", "g")
+    got = better_counts(df.withColumn("extra", F.lit(1)), "v", "b", ascending=ascending,
+                        local_max_values=local_max, buckets=8, by=["g"], counts_from=base)
+    order = F.col("v").asc_nulls_first() if ascending else F.col("v").desc_nulls_last()
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(order)) - 1)
+    assert got.columns == ["id", "v", "g", "extra", "b"]
+    assert got.count() == len(rows)
+    assert got.join(want, "id").where(F.col("b") != F.col("r")).count() == 0
+
+
 def test_better_counts_single_row(spark):
     df = spark.createDataFrame([(1, 5)], "id long, v long")
     assert better_counts(df, "v", "b", ascending=True, local_max_values=0).first().b == 0
