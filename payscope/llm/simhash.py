@@ -100,6 +100,12 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = MAX_
     return marked.join(classes, "code").select("doc_id", "code", "component_id")
 
 
+def drop_near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
+    """``documents`` with one of each group of near copies, the one with the smallest ``doc_id``."""
+    first = near_duplicates(documents, shingle, max_bits).where("doc_id = component_id").select("doc_id")
+    return documents.join(first, "doc_id", "left_semi").select(documents.columns)
+
+
 def simhash_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-copy group of every document in the folder."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
