@@ -66,7 +66,8 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 20, min_docs: int = 3) -
         .groupBy("h1", "h2").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
         .where(F.col("docs") >= min_docs)
     )
-    dropped = hashes.join(repeated, ["h1", "h2"]).where("doc_id < keeper")
+    # Read back from a table, the join below can be split where one line is very common.
+    dropped = hashes.join(materialize(repeated, "repeated-lines"), ["h1", "h2"]).where("doc_id < keeper")
     bit = F.expr("shiftleft(1L, cast(pos % 64 as int))")
     return (
         dropped.groupBy("doc_id", "version", F.expr("cast(pos div 64 as int)").alias("word"))
