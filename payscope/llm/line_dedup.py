@@ -18,8 +18,8 @@ from payscope.operators.sizing import materialize
 BLANKS = " \t\n\x0b\f\r"
 """Characters that do not count at either end of a line."""
 
-SLICE_BITS = 16
-"""A line's documents are handled in slices of at most 2**16 document ids."""
+SLICE_BITS = 12
+"""A line's documents are handled in slices of at most 2**12 document ids."""
 
 ALL_KEPT = -1
 """A bitmap word with all of its 64 bits set."""
