@@ -37,7 +37,12 @@ def extreme_row(
     key: str = "customer_id",
     out: str = "row",
 ) -> DataFrame:
-    """One row per ``key``: the ``payload`` of the row that sorts first by ``order``.
+    """One row per ``key``: the ``payload`` of the row that sorts first by ``order``."""
+    return rows.groupBy(key).agg(extreme(order, payload).alias(out))
+
+
+def extreme(order: Sequence[tuple[str, bool, bool]], payload: Sequence[str]) -> Column:
+    """Aggregate giving the ``payload`` of the row that sorts first by ``order``.
 
     ``order`` lists ``(column, descending, nulls_last)``; descending keys must be
     numeric or ``transaction_date``. Ties left after ``order`` are broken by the
@@ -48,7 +53,7 @@ def extreme_row(
         flag, value = _key_fields(col, desc, nl)
         fields += [flag.alias(f"k{i}f"), value.alias(f"k{i}v")]
     fields += [F.col(p).alias(p) for p in payload]
-    return rows.groupBy(key).agg(F.min(F.struct(*fields)).alias(out))
+    return F.min(F.struct(*fields))
 
 
 def purchase_span(rows: DataFrame, key: str = "customer_id") -> DataFrame:

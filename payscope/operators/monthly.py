@@ -34,7 +34,7 @@ from payscope.operators.scoring import (
     rfm_scores,
     rfm_segments,
 )
-from payscope.operators.sizing import bounded_broadcast, materialize
+from payscope.operators.sizing import materialize
 
 MONTHLY_SEGMENT_COLUMNS = [
     "month_end",
@@ -95,7 +95,7 @@ def score_by_month(
 
     ``metrics`` is read several times, so pass a materialized frame.
     """
-    sizes = bounded_broadcast(metrics.groupBy("month_end").agg(F.count(F.lit(1)).alias("_n")))
+    sizes = metrics.groupBy("month_end").agg(F.count(F.lit(1)).alias("_n"))
     out = metrics
     for value, better, asc in (
         ("recency", "r_better", True),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.expressions import is_success
-from payscope.operators.sizing import BROADCAST_MAX_ROWS, bounded_broadcast
 from payscope.sources.schemas import PAYMENT_COLUMNS
 
 OUTCOMES = ("success", "failed", "all")
@@ -44,11 +43,9 @@ def join_products(payments: DataFrame, products: DataFrame) -> DataFrame:
     """Inner-join the catalog on ``product_id = product_number``.
 
     Unknown or NULL products drop; a product key listed twice yields the row
-    once per catalog row. The catalog is broadcast after a size check.
+    once per catalog row.
     """
-    cat = bounded_broadcast(
-        products.select("product_number", "product_group", "category", "sub_category", "online_offline")
-    )
+    cat = products.select("product_number", "product_group", "category", "sub_category", "online_offline")
     return payments.join(cat, payments["product_id"] == cat["product_number"], "inner").drop(
         "product_number"
     )
@@ -56,13 +53,13 @@ def join_products(payments: DataFrame, products: DataFrame) -> DataFrame:
 
 def join_messages(payments: DataFrame, messages: DataFrame) -> DataFrame:
     """Inner-join the outcome lookup on ``message_id``; NULL or unknown ids drop."""
-    msg = bounded_broadcast(messages.select("message_id", "description"))
+    msg = messages.select("message_id", "description")
     return payments.join(msg, "message_id", "inner").select(*payments.columns, "description")
 
 
 def join_methods(payments: DataFrame, methods: DataFrame) -> DataFrame:
     """Inner-join the payment-method lookup on ``payment_id = method_id``."""
-    meth = bounded_broadcast(methods.select("method_id", "name"))
+    meth = methods.select("method_id", "name")
     return payments.join(meth, payments["payment_id"] == meth["method_id"], "inner").drop("method_id")
 
 
@@ -88,29 +85,25 @@ def enrich_payments(
 
 
 def segment_members(segments: DataFrame, segment: str | None = None) -> DataFrame:
-    """Distinct ``customer_id`` of one segment (all scored customers if ``None``)."""
+    """``customer_id`` of one segment (all scored customers if ``None``), as often as ``segments`` holds it."""
     members = segments if segment is None else segments.where(F.col("segment") == F.lit(segment))
-    return members.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    return members.select("customer_id").where(F.col("customer_id").isNotNull())
 
 
-def semi_join_members(
-    rows: DataFrame, members: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def semi_join_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Keep rows whose ``customer_id`` is a member; never multiplies rows.
 
-    A member list of checked size is broadcast; a larger one is joined by
-    shuffle, where adaptive skew handling splits the partition of a customer
-    with a very large share of the rows.
+    Spark broadcasts a member list that turns out small. Otherwise both sides
+    are shuffled with nothing between shuffle and join, so that a customer with
+    a very large share of the rows is split over tasks.
     """
-    return rows.join(bounded_broadcast(members, max_broadcast_rows), "customer_id", "left_semi")
+    return rows.join(members, "customer_id", "left_semi")
 
 
-def label_segments(
-    rows: DataFrame, segments: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def label_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
     """Inner-join each row to its customer's segment label (scored customers only)."""
     labels = segments.select("customer_id", "segment").where(F.col("customer_id").isNotNull())
-    return rows.join(bounded_broadcast(labels, max_broadcast_rows), "customer_id", "inner")
+    return rows.join(labels, "customer_id", "inner")
 
 
 def segment_payments(payments: DataFrame, segments: DataFrame, segment: str) -> DataFrame:

@@ -23,8 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.operators.sizing import bounded_broadcast, row_count_at_most
-
 LOCAL_MAX_VALUES = 1_000_000
 """Most distinct values ranked in one window task before bucketing is used."""
 
@@ -81,7 +79,7 @@ def better_counts(
     if by:
         before = before.partitionBy(*by)
     if distinct_values is None:
-        few = row_count_at_most(counts, local_max_values) is not None
+        few = counts.count() <= local_max_values
     else:
         few = distinct_values <= local_max_values
 
@@ -106,9 +104,8 @@ def better_counts(
             .withColumn("_off", F.coalesce(F.sum("_bn").over(before.orderBy("_b")), F.lit(0)))
             .select(*by, "_b", "_off")
         )
-        # At most k + 2 bucket rows per group: broadcast outright without groups,
-        # after a size check with them.
-        offsets = bounded_broadcast(offsets) if by else F.broadcast(offsets)
+        # Without groups there are at most k + 2 bucket rows.
+        offsets = offsets if by else F.broadcast(offsets)
         within = Window.partitionBy(*by, "_b").orderBy(_order(value, ascending)).rowsBetween(
             Window.unboundedPreceding, -1
         )

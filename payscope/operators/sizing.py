@@ -1,50 +1,27 @@
-"""Size-checked broadcasts and lineage cuts.
-
-A side of a join is broadcast only after its row count has been checked
-against a bound; beyond the bound the join is left to a shuffle, where
-adaptive execution can still split skewed partitions.
-"""
+"""Lineage cuts: tables written once under the session's shared checkpoint folder."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-BROADCAST_MAX_ROWS = 2_000_000
-"""Largest number of rows a join side may have to be broadcast."""
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> int | None:
-    """Row count of ``df`` if it is at most ``max_rows``, else ``None``.
-
-    A plain count: every task counts its own rows and only the per-task
-    counts travel, whatever the size of ``df``.
-    """
-    n = df.count()
-    return n if n <= max_rows else None
-
 
-_SMALL: dict = {}
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged, so the join falls back to a shuffle.
-    The outcome of the check is remembered per plan within the application.
+    A local session without one gets a temporary folder. On a cluster the folder
+    must be set, since executors share no temporary folder.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = row_count_at_most(df, max_rows) is not None
-    return F.broadcast(df) if _SMALL[key] else df
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``), if any."""
     sc = spark.sparkContext
-    return sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir") or None
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    if not folder and not sc.master.split("[")[0] == "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    if not folder:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="payscope-"))
+        folder = sc.getCheckpointDir()
+    return folder
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -53,36 +30,19 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     The rows are written as a Parquet table in a fresh folder under the
     session's shared checkpoint folder and read back, so a lost executor never
     forces the upstream plan to rerun and later reads get column pruning.
-    Without a checkpoint folder the rows are persisted instead (memory and disk).
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    return df.persist()
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_observed(df: DataFrame, name: str, metrics: dict) -> tuple[DataFrame, dict]:
-    """:func:`materialize` that also returns aggregate ``metrics`` of the rows.
-
-    With a checkpoint folder the metrics are observed while the rows are
-    written, so they cost no extra pass over the data.
-    """
-    spark = df.sparkSession
-    exprs = [e.alias(k) for k, e in metrics.items()]
-    if checkpoint_dir(spark):
-        obs = Observation(f"{name}-{uuid.uuid4().hex}")
-        path = scratch_path(spark, name)
-        df.observe(obs, *exprs).write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path), dict(obs.get)
-    kept = df.persist()
-    return kept, kept.agg(*exprs).first().asDict()
+    """:func:`materialize` that also returns aggregate ``metrics``, observed while the rows are written."""
+    observed = Observation(f"{name}-{uuid.uuid4().hex}")
+    kept = materialize(df.observe(observed, *[e.alias(k) for k, e in metrics.items()]), name)
+    return kept, dict(observed.get)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for an intermediate table."""
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise ValueError("spark.checkpoint.dir must name a shared folder for intermediate tables")
-    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

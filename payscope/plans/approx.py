@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payscope import AS_OF
 from payscope.functions.expressions import month_label
 from payscope.operators.cohorts import customer_months, month_label_of_index
+from payscope.operators.scoring import rfm_metrics, scoring_input
 from payscope.plans.segment_slices import all_customer_rows
-from payscope.plans.segment_table import segment_table
+from payscope.sources.tables import read_tables
 
 HLL_LG_K = 16
 TIER_QUANTILES = (0.25, 0.5, 0.75)
@@ -38,7 +40,8 @@ def approx_distinct_customers_by_month(rows: DataFrame) -> DataFrame:
 def approx_cohort_retention(rows: DataFrame) -> DataFrame:
     """Estimated retained customers per cohort and month, and the rate against month 0."""
     cm = customer_months(rows.where(F.col("customer_id").isNotNull()))
-    est = cm.groupBy("_first", "month_n").agg(_approx_distinct("customer_id").alias("approx_retained"))
+    # One row per customer and month: the plain count is exact, and cheaper than a sketch.
+    est = cm.groupBy("_first", "month_n").agg(F.count("*").cast("double").alias("approx_retained"))
     base = F.max(F.when(F.col("month_n") == 0, F.col("approx_retained"))).over(Window.partitionBy("_first"))
     return est.select(
         month_label_of_index("_first").alias("cohort_month"),
@@ -87,7 +90,8 @@ def approx_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_rfm_tier_cuts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_rfm_tier_cuts(segment_table(spark, data_dir))
+    t = read_tables(spark, data_dir)
+    return approx_rfm_tier_cuts(rfm_metrics(scoring_input(t.periods, t.products), AS_OF))
 
 
 def approx_sub_category_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ and odd amounts.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope import AS_OF
 from payscope.functions.expressions import is_success, month_label
 from payscope.operators.payments import stack_periods
-from payscope.operators.sizing import bounded_broadcast
 from payscope.sources.schemas import PAYMENT_COLUMNS
 from payscope.sources.tables import PERIOD_TABLES, read_tables
 
@@ -62,8 +63,8 @@ def duplicate_payment_audit(periods: dict[str, DataFrame]) -> DataFrame:
 
 def unknown_product_audit(payments: DataFrame, products: DataFrame) -> DataFrame:
     """Attempts and successful amount per product id missing from the catalog (NULL included)."""
-    keys = products.select(F.col("product_number").alias("product_id")).distinct()
-    unknown = payments.join(bounded_broadcast(keys), "product_id", "left_anti")
+    keys = products.select(F.col("product_number").alias("product_id"))
+    unknown = payments.join(keys, "product_id", "left_anti")
     return (
         unknown.groupBy("product_id")
         .agg(
@@ -77,12 +78,17 @@ def unknown_product_audit(payments: DataFrame, products: DataFrame) -> DataFrame
 
 def period_boundary_audit(periods: dict[str, DataFrame], years: dict[str, int], as_of: str = AS_OF) -> DataFrame:
     """Rows dated outside their table's calendar year, per table and month."""
-    tagged = tagged_periods(periods).withColumn(
-        "_year", F.create_map(*[x for n, y in years.items() for x in (F.lit(n), F.lit(y))])[F.col("source")]
-    )
+    # A time range per table, so that the scan skips the row groups inside the year.
+    outside = {
+        name: df.where(
+            (F.col("transaction_date") < F.lit(datetime(years[name], 1, 1)).cast("timestamp_ntz"))
+            | (F.col("transaction_date") >= F.lit(datetime(years[name] + 1, 1, 1)).cast("timestamp_ntz"))
+        )
+        for name, df in periods.items()
+    }
     after = F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp_ntz")
     return (
-        tagged.where(F.year("transaction_date") != F.col("_year"))
+        tagged_periods(outside)
         .groupBy("source", month_label().alias("month"))
         .agg(
             F.count(F.lit(1)).alias("rows"),

@@ -10,11 +10,10 @@ from pyspark.sql import types as T
 
 from payscope import AS_OF
 from payscope.functions.expressions import is_success
-from payscope.operators.payments import join_products, stack_periods
+from payscope.operators.payments import enrich_payments, join_products, segment_payments, stack_periods
 from payscope.operators.scoring import metric_stats_exprs, score_customers
-from payscope.operators.sizing import materialize_observed
+from payscope.operators.sizing import materialize, materialize_observed
 from payscope.plans import cohort_reports, mix, promotions, purchases
-from payscope.plans.segment_slices import segment_slice
 from payscope.plans.segment_table import (
     BEST,
     LOST_BAD,
@@ -24,7 +23,7 @@ from payscope.plans.segment_table import (
 )
 from payscope.session import job_root
 from payscope.sources.schemas import PAYMENT_COLUMNS, PAYMENTS_SCHEMA
-from payscope.sources.tables import PERIOD_TABLES, read_tables
+from payscope.sources.tables import PERIOD_TABLES, check_every_file, read_tables
 
 CURATED_SCHEMA = T.StructType([*PAYMENTS_SCHEMA.fields, T.StructField("period", T.IntegerType())])
 
@@ -45,37 +44,20 @@ def ingest_payment_history(periods: dict[int, DataFrame], curated_root: str, qua
     """Write the periods into a curated table partitioned by ``period``, and the rows
     without a customer or time into a quarantine table with their reason.
 
-    Each period's partition is replaced as a whole (dynamic partition
-    overwrite, committed at the end of the job), so rerunning or restarting
-    after a stop leaves exactly one copy of every row.
+    Each period's folder is replaced as a whole, also by no rows, so rerunning
+    after a stop or on corrected input leaves exactly the input's rows.
     """
-    tagged = None
     for year, df in sorted(periods.items()):
-        part = df.select(*PAYMENT_COLUMNS).withColumn("period", F.lit(year).cast("int"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    tagged = tagged.withColumn("_reason", quarantine_reason())
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    (
-        tagged.where(F.col("_reason").isNull())
-        .drop("_reason")
-        .write.mode("overwrite")
-        .options(**writer_opts)
-        .partitionBy("period")
-        .parquet(curated_root)
-    )
-    (
-        tagged.where(F.col("_reason").isNotNull())
-        .withColumnRenamed("_reason", "reason")
-        .write.mode("overwrite")
-        .options(**writer_opts)
-        .partitionBy("period")
-        .parquet(quarantine_root)
-    )
+        rows = df.select(*PAYMENT_COLUMNS).withColumn("reason", quarantine_reason())
+        rows.where("reason is null").drop("reason").write.mode("overwrite").parquet(f"{curated_root}/period={year}")
+        rows.where("reason is not null").write.mode("overwrite").parquet(f"{quarantine_root}/period={year}")
 
 
 def ingest_payment_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest both yearly tables into the curated table and return its rows."""
     t = read_tables(spark, data_dir)
+    for year in PERIOD_TABLES:
+        check_every_file(t.period(year), PAYMENTS_SCHEMA)
     root = job_root(spark, data_dir, "curated")
     ingest_payment_history({y: t.period(y) for y in PERIOD_TABLES}, f"{root}/payments", f"{root}/quarantine")
     return spark.read.schema(CURATED_SCHEMA).parquet(f"{root}/payments")
@@ -198,8 +180,14 @@ def run_segment_reports(
     ``out_root/as_of=<date>/<report>``, replacing an earlier run; return one
     summary row per report with the rows written."""
     summary = []
+    t = read_tables(spark, data_dir)
+    lookups = {"products": t.products, "messages": t.messages, "methods": t.methods}
+    # The payments are read once; every report then reads this segment's rows only.
+    own = materialize(segment_payments(stack_periods(*t.periods), segments, segment), "segment-payments")
     for name, report, slice_args in reports:
-        rows = segment_slice(spark, data_dir, segment, segments=segments, **slice_args)
+        wanted = {"products": True, **slice_args}
+        outcome = wanted.pop("outcome", "success")
+        rows = enrich_payments(own, outcome=outcome, **{k: lookups[k] for k, v in wanted.items() if v})
         path = f"{out_root.rstrip('/')}/as_of={as_of}/{name}"
         report(rows).write.mode("overwrite").parquet(path)
         summary.append((segment, name, path, spark.read.parquet(path).count()))

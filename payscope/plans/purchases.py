@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope import AS_OF
 from payscope.functions.expressions import age_bucket, percent_sql, percent_text, weekday_name
-from payscope.operators.behavior import extreme_row, longest_gap, purchase_span
+from payscope.operators.behavior import extreme, extreme_row, longest_gap, purchase_span
 from payscope.operators.shares import share_of_total
 from payscope.plans.segment_slices import all_customer_rows, segment_slice, slice_sql
 from payscope.plans.segment_table import BEST, LOST_BAD
@@ -107,9 +107,12 @@ def customer_purchase_intervals(rows: DataFrame) -> DataFrame:
 
 def customer_first_last_purchase(rows: DataFrame) -> DataFrame:
     """Per customer: time and sub-category of the first and of the latest purchase."""
-    first = extreme_row(rows, FIRST_ROW_ORDER, ["transaction_date", "sub_category"], out="f")
-    last = extreme_row(rows, LAST_ROW_ORDER, ["transaction_date", "sub_category"], out="l")
-    return first.join(last, "customer_id").select(
+    what = ["transaction_date", "sub_category"]
+    # A join on the customer would drop the rows without one.
+    both = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        extreme(FIRST_ROW_ORDER, what).alias("f"), extreme(LAST_ROW_ORDER, what).alias("l")
+    )
+    return both.select(
         "customer_id",
         F.col("f.transaction_date").alias("first_purchase"),
         F.col("f.sub_category").alias("first_sub_category"),

@@ -135,19 +135,15 @@ def segment_migration_matrix(migration: DataFrame) -> DataFrame:
 def export_segment_members(segments: DataFrame, root: str, as_of: str) -> str:
     """Write each segment's members to its own folder ``root/as_of=<date>/segment=<label>``.
 
-    A rerun for the same date replaces that date's folders only. Rows are not
+    A rerun for the same date replaces that date's folder as a whole, so no
+    member stays in a segment that has emptied since. Rows are not
     regrouped by segment before writing, so a large segment is written by
     many tasks in parallel rather than by one.
     """
-    (
-        segments.select("customer_id", "segment", "rfm_score", "monetary")
-        .withColumn("as_of", F.lit(as_of))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of", "segment")
-        .parquet(root)
-    )
-    return f"{root.rstrip('/')}/as_of={as_of}"
+    path = f"{root.rstrip('/')}/as_of={as_of}"
+    members = segments.select("customer_id", "segment", "rfm_score", "monetary")
+    members.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("segment").parquet(path)
+    return path
 
 
 # ---------------------------------------------------------------- jobs

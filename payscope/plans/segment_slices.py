@@ -2,7 +2,7 @@
 
 All slices stack both periods keeping repeats. The outcome filter is applied
 first (it reaches the Parquet scan), then segment membership as a semi-join,
-then the lookups, which are broadcast after a size check.
+then the lookups.
 """
 
 from __future__ import annotations

@@ -33,7 +33,7 @@ from payscope.operators.scoring import (
 from payscope.operators.sizing import materialize, materialize_observed
 from payscope.session import job_root
 from payscope.sources.schemas import SEGMENTS_SCHEMA
-from payscope.sources.tables import PERIOD_TABLES, file_stamp, read_tables, table_path
+from payscope.sources.tables import PERIOD_TABLES, input_stamp, read_tables, table_path
 
 BEST = "Best Customers"
 LOST_BAD = "Lost Bad Customers"
@@ -77,9 +77,9 @@ def load_segment_table(spark: SparkSession, root: str, as_of: str) -> DataFrame:
 _MEMO: dict = {}
 
 
-def _fingerprint(data_dir: str, years: tuple[int, ...]) -> tuple:
+def _fingerprint(spark: SparkSession, data_dir: str, years: tuple[int, ...]) -> tuple:
     names = [PERIOD_TABLES[y] for y in years] + ["products"]
-    return tuple(file_stamp(table_path(data_dir, name)) for name in names)
+    return input_stamp(spark, [table_path(data_dir, name) for name in names])
 
 
 def segment_table(
@@ -88,13 +88,13 @@ def segment_table(
     as_of: str = AS_OF,
     years: tuple[int, ...] = (2017, 2018),
 ) -> DataFrame:
-    """Segment table of a data folder, computed once per session, folder and date."""
+    """Segment table of a data folder, computed once per session, folder and date, and anew when the input's files change."""
     key = (
         spark.sparkContext.applicationId,
         os.path.abspath(data_dir),
         as_of,
         years,
-        _fingerprint(data_dir, years),
+        _fingerprint(spark, data_dir, years),
     )
     if key not in _MEMO:
         tables = read_tables(spark, data_dir)

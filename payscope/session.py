@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a customer with very many payments even where a later aggregate by
+    # customer then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state (deduplication fingerprints, per-key aggregates) lives in
     # RocksDB on local disk with changelog checkpoints, not in executor memory.
     "spark.sql.streaming.stateStore.providerClass":
@@ -51,16 +54,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "paysc
 def output_root(spark: SparkSession) -> str:
     """Folder the jobs write their tables under.
 
-    ``payscope.output.dir`` if set, else ``payscope-output`` inside the session's
-    shared checkpoint folder.
+    ``payscope.output.dir`` if set, else ``payscope-output`` in the shared
+    checkpoint folder as it was configured. Spark works in a folder of its own
+    below that one, with a new name for each session; tables and stream
+    checkpoints must not lie there, or the next session would start anew.
     """
     root = spark.conf.get("payscope.output.dir", None)
     if root:
         return root.rstrip("/")
-    ckpt = checkpoint_dir(spark)
-    if ckpt:
-        return ckpt.rstrip("/") + "/payscope-output"
-    raise ValueError("set payscope.output.dir or spark.checkpoint.dir to a shared folder")
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    folder = configured or checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+    return folder.rstrip("/") + "/payscope-output"
 
 
 def job_root(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -8,9 +8,11 @@ A data folder holds one Parquet dataset per table:
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payscope.sources.schemas import (
@@ -51,23 +53,46 @@ def table_path(data_dir: str, name: str) -> str:
 _CHECKED: set = set()
 
 
-def file_stamp(path: str) -> tuple:
-    """Path, modification time and size of a local file, to notice changed inputs."""
+def file_stamp(path: str) -> tuple | None:
+    """Path, modification time and size of a local file or folder; ``None`` for one that only Spark reaches."""
     try:
         st = os.stat(path)
         return (path, st.st_mtime_ns, st.st_size)
     except OSError:
-        return (path, None, None)
+        return None
+
+
+def input_stamp(spark: SparkSession, paths: list[str]) -> tuple:
+    """Number of files under ``paths`` and a hash of their names, times and sizes, as Spark lists them.
+
+    Works in any store Spark reads; no file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return tuple(files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
+
+
+def check_every_file(df: DataFrame, schema: T.StructType) -> None:
+    """Fail if any file behind ``df`` lacks a declared column or has it with another type.
+
+    Spark takes a table's schema from some of its files and reads a column that
+    others lack as NULL. This reads the footer of each file, several at a time.
+    """
+    def check(path: str) -> None:
+        check_schema(df.sparkSession.read.parquet(path).schema, schema, path)
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, df.inputFiles()))
 
 
 def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet dataset under a declared schema, checking the file schema first.
 
-    The check reads only the file footers; it is remembered per path and
-    modification time, so repeated reads of an unchanged table skip it.
+    The check reads only file footers. For a local path it is remembered until
+    the path's modification time changes.
     """
-    stamp = (file_stamp(path), schema.json())
-    if stamp not in _CHECKED:
+    found = file_stamp(path)
+    stamp = (found, schema.json())
+    if found is None or stamp not in _CHECKED:
         check_schema(spark.read.parquet(path).schema, schema, path)
         _CHECKED.add(stamp)
     return spark.read.schema(schema).parquet(path)

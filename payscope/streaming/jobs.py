@@ -26,12 +26,20 @@ from payscope.sources.tables import PERIOD_TABLES, read_tables
 HOUR = "1 hour"
 TEN_MINUTES = "10 minutes"
 
+ANY_AGE = "36500d"
+"""How late a file may arrive, by its modification time."""
+
 
 def payment_stream(spark: SparkSession, paths: str, files_per_batch: int = 1) -> DataFrame:
-    """Payment attempts of the files matching ``paths`` as a stream, read under the declared schema."""
+    """Payment attempts of the files matching ``paths`` as a stream, read under the declared schema.
+
+    Files are taken by modification time. One that is much older than those
+    already read is read all the same; by default Spark would skip it.
+    """
     return (
         spark.readStream.schema(PAYMENTS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .parquet(paths)
     )
 
@@ -57,9 +65,10 @@ def distinct_stream(stream: DataFrame) -> DataFrame:
 
 def customer_metrics_updates(stream: DataFrame, products: DataFrame) -> DataFrame:
     """Running per-customer latest purchase, order count and spend of distinct successful rows."""
-    rows = distinct_stream(stream).where(is_success() & F.col("customer_id").isNotNull())
+    # Filtered first: rows that never count need no place in the deduplication state.
+    rows = distinct_stream(stream.where(is_success() & F.col("customer_id").isNotNull()))
     cat = products.select(F.col("product_number").alias("product_id"))
-    rows = rows.join(F.broadcast(cat), "product_id")
+    rows = rows.join(cat, "product_id")
     return rows.groupBy("customer_id").agg(
         F.max("transaction_date").alias("last_purchase"),
         F.count("order_id").alias("frequency"),
@@ -70,7 +79,7 @@ def customer_metrics_updates(stream: DataFrame, products: DataFrame) -> DataFram
 def hourly_orders_updates(stream: DataFrame, products: DataFrame) -> DataFrame:
     """Running successful orders and revenue per event-time hour."""
     cat = products.select(F.col("product_number").alias("product_id"))
-    rows = stream.where(is_success()).join(F.broadcast(cat), "product_id")
+    rows = stream.where(is_success()).join(cat, "product_id")
     return rows.groupBy(F.window("transaction_date", HOUR).start.alias("window_start")).agg(
         F.count("order_id").alias("orders"),
         F.sum(F.col("final_price").cast("long")).alias("revenue"),
@@ -80,7 +89,7 @@ def hourly_orders_updates(stream: DataFrame, products: DataFrame) -> DataFrame:
 def failure_rate_updates(stream: DataFrame, methods: DataFrame) -> DataFrame:
     """Running attempts and failures per ten-minute event-time window and payment method."""
     meth = methods.select(F.col("method_id").alias("payment_id"), "name")
-    rows = stream.join(F.broadcast(meth), "payment_id")
+    rows = stream.join(meth, "payment_id")
     return rows.groupBy(F.window("transaction_date", TEN_MINUTES).start.alias("window_start"), "name").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(~is_success(), F.lit(1))).alias("failed"),
@@ -125,21 +134,22 @@ def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
 
 
 def payment_glob(data_dir: str) -> str:
-    """Glob matching the yearly payment tables of ``data_dir``."""
+    """Glob matching the yearly payment tables of ``data_dir``, each named with or without ``.parquet``."""
     names = sorted(PERIOD_TABLES.values())
-    return os.path.join(data_dir, "{" + ",".join(f"{n}.parquet" for n in names) + "}")
+    return os.path.join(data_dir, "{" + ",".join(f"{n}{end}" for n in names for end in (".parquet", "")) + "}")
 
 
 # ---------------------------------------------------------------- jobs
 
 
 def customer_metrics_stream_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Maintain per-customer RFM metrics from the payment stream and return the current table."""
+    """Maintain per-customer RFM metrics from the payment stream; write and return the current table."""
     changes, ckpt = _stream_dirs(spark, data_dir, "customer_metrics")
     updates = customer_metrics_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).products)
     write_changes(updates, changes, ckpt)
-    state = latest_state(spark, changes, ["customer_id"])
-    return state.select(
+    table = f"{job_root(spark, data_dir, 'streams/customer_metrics')}/table"
+    latest_state(spark, changes, ["customer_id"]).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table).select(
         "customer_id",
         F.datediff(F.lit(as_of).cast("date"), F.col("last_purchase").cast("date")).cast("int").alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),

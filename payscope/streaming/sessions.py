@@ -48,7 +48,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from payscope.operators.sessions import SESSION_GAP_SECONDS, attempt_points, sessionize_points
-from payscope.operators.sizing import bounded_broadcast, materialize
+from payscope.operators.sizing import materialize
 from payscope.session import job_root
 from payscope.streaming.jobs import distinct_stream, payment_glob, payment_stream
 
@@ -101,7 +101,9 @@ def _read_batches(
     """
     try:
         rows = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     if after is not None:
         rows = rows.where(F.col("batch") > after)
@@ -180,10 +182,10 @@ def apply_batch(
     changes = session_changes(spark, root, before_batch=batch_id).where(F.col("session_start").isNotNull())
     if span_end is not None:
         changes = changes.where(F.col("session_start") <= F.lit(span_end) + gap)
-    batch_customers = bounded_broadcast(spans.select("customer_id"))
+    batch_customers = spans.select("customer_id")
     old = _latest(changes.join(batch_customers, "customer_id", "left_semi"))
     touched = materialize(
-        old.join(bounded_broadcast(spans.select("customer_id", "_lo", "_hi")), "customer_id")
+        old.join(spans.select("customer_id", "_lo", "_hi"), "customer_id")
         .where((F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap))
         .select(*KEY, "session_end"),
         "session-touched",
@@ -209,7 +211,7 @@ def apply_batch(
         in_region = F.col("transaction_date").between(F.col("_lo"), F.col("_hi")) | (
             F.col("transaction_date").isNull() & F.col("_timeless")
         )
-        region_points = stored.where(in_range).join(bounded_broadcast(regions), "customer_id").where(in_region)
+        region_points = stored.where(in_range).join(regions, "customer_id").where(in_region)
         fresh = sessionize_points(
             region_points.select("customer_id", "transaction_date", "_attempts", "_ok", "_amount"), gap_seconds
         )
