@@ -114,10 +114,10 @@ def train(counts: list[tuple[np.ndarray, np.ndarray]], languages: list[str], see
         vectors -= rate * (shares.T @ (wrong @ weights.T))
         weights -= rate / 40 * (means.T @ wrong)
         bias -= rate / 400 * wrong.sum(axis=0)
-    return calibrated(Model(names, vectors @ weights, bias), [dense(calibration[i : i + BATCH]) for i in range(0, len(calibration), BATCH)], target[calibration])
+    return calibrated(Model(names, vectors @ weights, bias), (dense(calibration[i : i + BATCH]) for i in range(0, len(calibration), BATCH)), target[calibration])
 
 
-def calibrated(model: Model, shares: list[np.ndarray], target: np.ndarray) -> Model:
+def calibrated(model: Model, shares: Iterator[np.ndarray], target: np.ndarray) -> Model:
     """The model with the sharpness that makes its probabilities likeliest, and its rejection limit."""
     if not len(target):
         return model
@@ -154,14 +154,16 @@ def fit(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Mode
                 if has_letter(text):
                     counts = subword_counts(text)
                     buckets = np.flatnonzero(counts)
-                    out.append((doc, lang, buckets.astype(np.int32), (counts[buckets] / counts.sum()).astype(np.float32)))
+                    shares = counts[buckets] / counts.sum()
+                    out.append((doc, lang, buckets.astype(np.int32).tobytes(), shares.astype(np.float32).tobytes()))
             columns = [list(c) for c in zip(*out)] or [[]] * 4
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "lang", "buckets", "shares"])
 
-    types = [pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.float32())]
+    types = [pa.int64(), pa.string(), pa.binary(), pa.binary()]
     texts = labelled.select(F.col("doc_id").cast("long"), "text", "lang").join(chosen.select("doc_id"), "doc_id", "left_semi")
-    sample = texts.mapInArrow(batches, "doc_id long, lang string, buckets array<int>, shares array<float>").toPandas().sort_values("doc_id")
-    return train(list(zip(sample.buckets, sample.shares)), sample.lang.tolist())
+    sample = texts.mapInArrow(batches, "doc_id long, lang string, buckets binary, shares binary").toPandas().sort_values("doc_id")
+    counts = [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32)) for b, s in zip(sample.buckets, sample.shares)]
+    return train(counts, sample.lang.tolist())
 
 
 def predict(documents: DataFrame, model: Model) -> DataFrame:
