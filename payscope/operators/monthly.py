@@ -20,6 +20,8 @@ Rows without a timestamp belong to no month and are left out.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,11 +49,11 @@ MONTHLY_SEGMENT_COLUMNS = [
 ]
 
 
-def month_end_metrics(rows: DataFrame) -> DataFrame:
+def month_end_metrics(rows: DataFrame, last_month: date | None = None) -> DataFrame:
     """Per customer and month end, from the customer's first purchase month to
-    the last month of ``rows``: ``recency`` (days from the latest purchase date
-    on or before the month end), ``frequency`` and ``monetary`` over the rows
-    up to that month end."""
+    ``last_month`` (by default the last month of ``rows``, and never before it):
+    ``recency`` (days from the latest purchase date on or before the month end),
+    ``frequency`` and ``monetary`` over the rows up to that month end."""
     dated = rows.where(F.col("transaction_date").isNotNull()).withColumn(
         "_m", F.trunc(F.col("transaction_date").cast("date"), "month")
     )
@@ -64,7 +66,7 @@ def month_end_metrics(rows: DataFrame) -> DataFrame:
         ),
         "customer-months",
     )
-    last_month = F.lit(monthly.agg(F.max("_m")).first()[0]).cast("date")
+    last_month = F.lit(last_month or monthly.agg(F.max("_m")).first()[0]).cast("date")
     upto = Window.partitionBy("customer_id").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
     following = Window.partitionBy("customer_id").orderBy("_m")
     running = monthly.select(

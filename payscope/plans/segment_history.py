@@ -8,6 +8,8 @@ end of the data, so a report can chart segment sizes and migration over time.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.operators.monthly import month_end_metrics, score_by_month, segment_counts_by_month, segment_moves
@@ -17,9 +19,9 @@ from payscope.plans.segment_table import ranked_segments_sql
 from payscope.sources.tables import read_tables
 
 
-def monthly_segment_table(periods: list[DataFrame], products: DataFrame) -> DataFrame:
-    """Per month end and customer: metrics, ranks, tiers, score and segment."""
-    metrics = materialize(month_end_metrics(scoring_input(periods, products)), "month-end-metrics")
+def monthly_segment_table(periods: list[DataFrame], products: DataFrame, last_month: date | None = None) -> DataFrame:
+    """Per month end and customer, up to ``last_month`` or the last scored purchase: metrics, ranks, tiers, score and segment."""
+    metrics = materialize(month_end_metrics(scoring_input(periods, products), last_month), "month-end-metrics")
     return materialize(score_by_month(metrics), "monthly-segments")
 
 
@@ -42,14 +44,7 @@ def segment_migrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-MONTHLY_SEGMENTS_SQL = """
-WITH scoring_rows AS (
-    SELECT s.*
-    FROM (SELECT * FROM payment_history_17 UNION SELECT * FROM payment_history_18) s
-    JOIN products p ON s.product_id = p.product_number
-    WHERE s.message_id = 1 AND s.customer_id IS NOT NULL AND s.transaction_date IS NOT NULL
-),
-month_ends AS (
+EVERY_MONTH_END_SQL = """
     SELECT CAST(last_day(m) AS DATE) AS month_end
     FROM (
         SELECT unnest(generate_series(
@@ -58,7 +53,19 @@ month_ends AS (
             INTERVAL 1 MONTH)) AS m
         FROM scoring_rows
     )
+"""
+
+
+def monthly_segments_sql(month_ends: str = EVERY_MONTH_END_SQL) -> str:
+    """DuckDB CTEs ending in ``segments``: the segment table as of each of ``month_ends``."""
+    return f"""
+WITH scoring_rows AS (
+    SELECT s.*
+    FROM (SELECT * FROM payment_history_17 UNION SELECT * FROM payment_history_18) s
+    JOIN products p ON s.product_id = p.product_number
+    WHERE s.message_id = 1 AND s.customer_id IS NOT NULL AND s.transaction_date IS NOT NULL
 ),
+month_ends AS ({month_ends}),
 metrics AS (
     SELECT e.month_end, r.customer_id,
            CAST(date_diff('day', CAST(max(r.transaction_date) AS DATE), e.month_end) AS INTEGER) AS recency,
@@ -69,6 +76,9 @@ metrics AS (
 ),
 """ + ranked_segments_sql(by="month_end")
 
+
+MONTHLY_SEGMENTS_SQL = monthly_segments_sql()
+
 MONTHLY_SEGMENT_SNAPSHOTS_SQL = MONTHLY_SEGMENTS_SQL + """
 SELECT month_end, segment, count(*) AS customers,
        sum(count(*)) OVER (PARTITION BY month_end) AS total_customers

@@ -11,6 +11,7 @@ import pytest
 from payscope.plans import (
     audits,
     by_segment,
+    campaigns,
     cohort_reports,
     mix,
     overview,
@@ -19,6 +20,7 @@ from payscope.plans import (
     purchases,
     segment_history,
     segment_reports,
+    segment_sales,
     segment_table,
 )
 from payscope.streaming import jobs as streams
@@ -108,6 +110,12 @@ CASES = {
     "monthly_segment_snapshots": (
         segment_history.monthly_segment_snapshots_job, segment_history.MONTHLY_SEGMENT_SNAPSHOTS_SQL),
     "segment_migrations": (segment_history.segment_migrations_job, segment_history.SEGMENT_MIGRATIONS_SQL),
+    "revenue_bridge": (segment_sales.revenue_bridge_job, segment_sales.REVENUE_BRIDGE_SQL),
+    "segment_product_preference": (
+        segment_sales.segment_product_preference_job, segment_sales.SEGMENT_PRODUCT_PREFERENCE_SQL),
+    "segment_next_month_sales": (segment_sales.segment_next_month_sales_job, segment_sales.SEGMENT_NEXT_MONTH_SALES_SQL),
+    "customer_profiles": (campaigns.customer_profiles_job, campaigns.CUSTOMER_PROFILES_SQL),
+    "product_offers": (campaigns.product_offers_job, campaigns.PRODUCT_OFFERS_SQL),
     "ingest_payment_history": (pipelines.ingest_payment_history_job, pipelines.INGEST_PAYMENT_HISTORY_SQL),
     "refresh_segment_table": (pipelines.refresh_segment_table_job, segment_table.BUILD_SEGMENT_TABLE_SQL),
 }
