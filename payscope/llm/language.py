@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payscope.operators.sizing import materialize
+
 BUCKETS = 1 << 15
 RUNS = (2, 3, 4)
 UNKNOWN = "und"
@@ -144,8 +146,13 @@ def fit(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Mode
     The rows are chosen by a hash of their id, so the same table gives the same
     model. Tasks count the subwords; the session's process gets only counts.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.where("lang is not null and doc_id is not null").select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= docs_per_language)
+    draw = F.xxhash64("doc_id")
+    known = labelled.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    sizes = materialize(known.groupBy("lang").agg(F.count("*").alias("docs")), "language-sizes")
+    # The lowest hashes are chosen. Leaving out the clearly higher ones first keeps a frequent language from filling one task.
+    low = draw / 2.0**64 + 0.5 < (2 * docs_per_language + 50) / F.col("docs")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
+    chosen = known.join(sizes, "lang").where(low).withColumn("rank", rank).where(F.col("rank") <= docs_per_language)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
