@@ -160,7 +160,8 @@ def quality(documents: DataFrame, vocabulary: bytes, min_words: int = 20, max_re
         "base_failed": failed,
         "size": F.floor(F.log2(F.greatest("n_tokens", F.lit(1))) / 2),
     })
-    usual_bands = bands(measured.where(~failed), fence)
+    # Read back from a table, the bands are known to be few, and documents need not be shuffled to them.
+    usual_bands = materialize(bands(measured.where(~failed), fence), "fertility-bands")
     judged = measured.join(usual_bands, ["tongue", "size"], "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual(F.col("limits")), F.lit(False))).drop("limits")
 
