@@ -4,7 +4,8 @@ Natural text of a language takes about the same number of characters per token
 everywhere, mixes its tokens about as evenly, and rarely falls back to single
 bytes. Symbol noise, shouting, word lists and broken encodings do not. What is
 usual is read from the whole corpus, per language (or script, where the language
-is unknown) and text size; documents far outside are rejected.
+is unknown) and text size, where a text counts once however many copies or near
+copies it has; documents far outside are rejected.
 """
 
 from __future__ import annotations
@@ -16,11 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.llm.components import connected_components
+from payscope.llm.simhash import close_pairs, fingerprint
 from payscope.llm.tokenizer import encode, encoding, partial_characters, read_vocabulary
 from payscope.operators.sizing import materialize
 
 BLANKS = b" \t\n\x0b\f\r"
 SYMBOLS = b"#*$%&|<>"
+SHINGLE = 3
+"""Words in a shingle of the fingerprints that tell near copies."""
+
 WINDOW = 8
 """Words in a window that must not repeat."""
 
@@ -39,7 +45,7 @@ SCRIPTS = {
 
 MEASURED = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_tokens long, chars_per_token double, byte_share double, entropy double, tongue string"
+    "n_tokens long, chars_per_token double, byte_share double, entropy double, tongue string, code long"
 )
 
 
@@ -105,7 +111,10 @@ def measure(text: str | None, vocabulary: bytes) -> tuple:
 
 
 def measures(documents: DataFrame, vocabulary: bytes) -> DataFrame:
-    """``MEASURED`` for every document; ``tongue`` is its ``lang``, or its script if that is null."""
+    """``MEASURED`` for every document.
+
+    ``tongue`` is its ``lang``, or its script if that is null, and ``code`` its SimHash fingerprint.
+    """
     names = [c.split()[0] for c in MEASURED.split(", ")]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,17 +123,30 @@ def measures(documents: DataFrame, vocabulary: bytes) -> DataFrame:
             if texts:
                 columns = [pa.array(c) for c in zip(*(measure(text, vocabulary) for text in texts))]
                 tongues = [lang or script_of(text or "") for lang, text in zip(langs, texts)]
-                yield pa.record_batch([batch["doc_id"], *columns, pa.array(tongues)], names=names)
+                codes = np.fromiter((fingerprint(text, SHINGLE) for text in texts), np.uint64, len(texts)).view(np.int64)
+                yield pa.record_batch([batch["doc_id"], *columns, pa.array(tongues), pa.array(codes)], names=names)
 
     lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
     slim = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), lang.cast("string").alias("lang"))
     return slim.mapInArrow(batches, MEASURED)
 
 
+def distinct_texts(measured: DataFrame) -> DataFrame:
+    """``tongue``, ``size`` and ``MEASURES`` of one document of each group of near copies, per ``tongue`` and ``size``.
+
+    Copies share a fingerprint and are reduced to one before groups are looked for.
+    """
+    one = F.min(F.struct("code", *MEASURES)).alias("one")
+    texts = materialize(measured.groupBy("tongue", "size", "code").agg(one), "fertility-texts")
+    groups = connected_components(close_pairs(texts.select(F.col("code").alias("id"), "code").distinct()))
+    grouped = texts.join(groups, texts["code"] == groups["node"], "left").withColumn("component", F.coalesce("component", "code"))
+    return grouped.groupBy("tongue", "size", "component").agg(F.min("one").alias("one")).select("tongue", "size", *[f"one.{m}" for m in MEASURES])
+
+
 def bands(measured: DataFrame, fence: float = FENCE) -> DataFrame:
     """Lowest and highest value of each measure that is usual in a ``tongue`` and ``size`` class.
 
-    Quartiles are taken exactly, from counts of values rounded to hundredths.
+    Quartiles are taken exactly, from counts of values rounded to hundredths. Each row of ``measured`` counts.
     """
     long = measured.select("tongue", "size", F.explode(F.create_map(*[x for m in MEASURES for x in (F.lit(m), F.round(m, 2))])).alias("measure", "value"))
     counts = long.groupBy("tongue", "size", "measure", "value").agg(F.count("*").alias("docs"))
@@ -152,7 +174,8 @@ def quality(documents: DataFrame, vocabulary: bytes, min_words: int = 20, max_re
     percent of them in repeated passages. Such documents are not kept, nor set
     what is usual. The others are kept if each measure is within the band of
     their language and size; a size class spans a factor of four in tokens, and
-    what most of its documents are like is what counts as usual there. A null text
+    what most of its texts are like is what counts as usual there. Near copies count
+    as one text, so that a much copied one does not narrow the band. A null text
     has no words. Repeated rows are judged alike, once each.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
@@ -161,9 +184,9 @@ def quality(documents: DataFrame, vocabulary: bytes, min_words: int = 20, max_re
         "size": F.floor(F.log2(F.greatest("n_tokens", F.lit(1))) / 2),
     })
     # Read back from a table, the bands are known to be few, and documents need not be shuffled to them.
-    usual_bands = materialize(bands(measured.where(~failed), fence), "fertility-bands")
+    usual_bands = materialize(bands(distinct_texts(measured.where(~failed)), fence), "fertility-bands")
     judged = measured.join(usual_bands, ["tongue", "size"], "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual(F.col("limits")), F.lit(False))).drop("limits")
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual(F.col("limits")), F.lit(False))).drop("limits", "code")
 
 
 def keep_good(documents: DataFrame, vocabulary: bytes) -> DataFrame:

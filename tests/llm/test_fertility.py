@@ -85,6 +85,25 @@ def test_noise_is_rejected_and_prose_is_kept(spark, vocabulary):
     assert [got[i].base_failed for i, *_ in bare] == [True] * 3 and not got[1000].base_failed
 
 
+def test_a_much_copied_text_does_not_narrow_the_bands(spark, vocabulary):
+    rng = random.Random(8)
+    words = "river house garden letter winter market road teacher window story village morning paint bridge stone cloud".split()
+
+    def text():
+        pool = rng.sample(words, rng.randint(6, 16))
+        return " ".join(rng.choice(pool) for _ in range(200))
+
+    various = [(i, text(), "en") for i in range(200)]
+    copied = text()
+    copies = [(1000 + i, copied, "en") for i in range(400)]
+    near = [(2000 + i, f"{copied} {word}", "en") for i, word in enumerate(words * 25)]
+    kept = lambda rows: {r.doc_id for r in quality(spark.createDataFrame(rows, SCHEMA), vocabulary).where("kept").collect()}
+    alone = kept(various)
+    assert len(alone) > 190
+    for more in (copies, near):
+        assert kept(various + more) >= alone | {i for i, *_ in more}
+
+
 def test_empty_table_and_clashing_columns(spark, vocabulary):
     empty = spark.createDataFrame([], "doc_id long, text string, kept string, size int")
     assert quality(empty, vocabulary).count() == 0
