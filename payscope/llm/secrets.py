@@ -23,13 +23,13 @@ STRONG = {
 
 WEAK = {
     "identifier": r"(?i)\b(?:access_key_id|client_id|user(?:_?name)?|login|account)" + VALUE + r"[A-Za-z0-9@._-]{3,}",
-    "secret": r"(?<![A-Za-z0-9+/=_-])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}",
+    "secret": r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}",
     "endpoint": r"(?i)\b(?:https?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\x20\x09-\x0D\"'<>]+",
 }
 """Patterns of what is reported only next to its complement."""
 
 COMPLETES = {
-    "identifier": ("secret",), "access": ("secret",),
+    "identifier": ("secret",), "access": ("secret",), "endpoint": ("secret",),
     "secret": ("identifier", "endpoint"), "assign": ("identifier", "endpoint"), "hex": ("identifier", "endpoint"),
 }
 """The weak parts that each kind completes."""

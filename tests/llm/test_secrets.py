@@ -49,6 +49,13 @@ def test_weak_parts_count_only_together(spark):
     ]
 
 
+def test_a_secret_is_found_as_a_bare_value_and_beside_an_address(spark):
+    key = "wJa7" + "xT7bR2mK/9" * 3 + "EXAMPL"
+    assert linked(spark, f"AWS_ACCESS_KEY_ID=AKIA{'B' * 16}\nAWS_SECRET_ACCESS_KEY={key}", f"redis://cache.internal:6379 {key}", f"VALUE={key}") == [
+        ["secret"], ["endpoint", "secret"], [],
+    ]
+
+
 def test_repeated_rows_nulls_and_an_empty_table(spark):
     text = "login: alice9 " + "aB3" * 12
     df = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None)], SCHEMA).withColumn("row", F.lit("x"))
