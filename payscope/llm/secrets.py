@@ -75,14 +75,15 @@ def scan(documents: DataFrame) -> DataFrame:
 def linked_parts(scanned: DataFrame, scope: int) -> DataFrame:
     """``row`` and ``linked``, the weak spans that have a complement within ``scope`` characters.
 
-    An interval join: texts are cut into stretches of ``scope`` characters, a
-    complement is known in its own and both neighbouring ones, and the distance
-    decides. Each weak span comes out once, whatever it matches.
+    An interval join: texts are cut into stretches of ``scope`` characters, a weak
+    span is looked up in all that it touches, a complement is known in its own and
+    both neighbouring ones, and the distance decides. Each weak span comes out
+    once, whatever it matches.
     """
     part = lambda spans: scanned.select("row", F.explode(spans).alias("span")).select("row", "span.*")
-    weak = part("weak").withColumn("stretch", F.floor(F.col("start") / scope))
+    weak = part("weak").withColumn("stretch", F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))))
     serves = F.create_map(*[x for k, v in COMPLETES.items() for x in (F.lit(KINDS.index(k)), F.array(*[F.lit(KINDS.index(w)) for w in v]))])
-    near = F.sequence(F.floor(F.col("start") / scope) - 2, F.floor(F.col("end") / scope) + 1)
+    near = F.sequence(F.floor(F.col("start") / scope) - 1, F.floor(F.col("end") / scope) + 1)
     others = part(F.concat("strong", "weak")).select(
         F.col("row").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"), F.explode(serves[F.col("rank")]).alias("k"), near.alias("near")
     ).withColumn("t", F.explode("near"))
@@ -90,7 +91,7 @@ def linked_parts(scanned: DataFrame, scope: int) -> DataFrame:
         (F.col("row") == F.col("r")) & (F.col("stretch") == F.col("t")) & (F.col("rank") == F.col("k"))
         & (F.col("start") - F.col("e") <= scope) & (F.col("s") - F.col("end") <= scope)
     )
-    return weak.join(others, together, "left_semi").groupBy("row").agg(F.collect_list(F.struct("start", "rank", "end")).alias("linked"))
+    return weak.join(others, together, "left_semi").groupBy("row").agg(F.collect_set(F.struct("start", "rank", "end")).alias("linked"))
 
 
 def written(spans: Column) -> Column:

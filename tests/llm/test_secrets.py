@@ -56,6 +56,17 @@ def test_a_secret_is_found_as_a_bare_value_and_beside_an_address(spark):
     ]
 
 
+def test_long_parts_are_linked_at_either_end(spark):
+    key, user = "qL9" + "xT7bR2mK" * 4, "user_name = bob42"
+    for size in (150, 390, 410, 700, 5000):
+        url = "https://files.example/" + "a.b" * (size // 3)
+        for gap in (1, 20, 199, 200, 201):
+            space = " " * gap
+            near = ["endpoint", "secret"] if gap <= 200 else []
+            assert linked(spark, f"{url}{space}{key}", f"{key}{space}{url}") == [near, near]
+    assert linked(spark, f"{key * 30} {user}", f"{user} {key * 30}") == [["identifier", "secret"]] * 2
+
+
 def test_repeated_rows_nulls_and_an_empty_table(spark):
     text = "login: alice9 " + "aB3" * 12
     df = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None)], SCHEMA).withColumn("row", F.lit("x"))
