@@ -17,6 +17,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +64,9 @@ class Items:
     """Benchmark items prepared for the search; small enough to go with each task.
 
     Words get numbers, and words of no item get 0, so that a document's words
-    are looked up once and all later steps work on numbers.
+    are looked up once and all later steps work on numbers. Before passages are
+    fingerprinted, the zeros give way to a number per word: else a run of such
+    words would be one shingle many times over and outweigh the others.
     """
 
     def __init__(self, ids: list, texts: list[str | None], shingle: int, radius: int):
@@ -99,6 +102,14 @@ class Items:
                 self.vocabulary.setdefault(word, len(self.vocabulary) + 1)
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
 
+    @staticmethod
+    def told_apart(words: list[bytes], numbers: np.ndarray) -> np.ndarray:
+        """``numbers`` with a hash of the word, above all items' numbers, in place of each 0."""
+        out = numbers.copy()
+        unknown = np.flatnonzero(numbers == 0)
+        out[unknown] = np.fromiter((xxhash.xxh64_intdigest(words[i]) | 1 << 63 for i in unknown.tolist()), np.uint64, len(unknown))
+        return out
+
     def keys(self, code: int) -> Iterator[tuple[int, int]]:
         """A fingerprint's blocks. Two that differ in ``radius`` bits at most share one of ``radius + 1``."""
         for number, bits in enumerate(self.blocks):
@@ -109,6 +120,7 @@ class Items:
         words = words_of(text)
         numbers = self.numbers(words)
         known_words = numbers > 0
+        distinct = None
         best: dict[int, tuple[float, int, int]] = {}
         for width, known in self.known.items():
             count = len(words) - width + 1
@@ -124,7 +136,9 @@ class Items:
             for i in np.flatnonzero(known[at] == hashes).tolist():
                 for size in self.sizes[width][at[i]]:
                     spots[size].append(starts[i])
-            hashes = mixed(numbers, width) if spots else hashes
+            if spots:
+                distinct = self.told_apart(words, numbers) if distinct is None else distinct
+                hashes = mixed(distinct, width)
             for size, near in spots.items():
                 for start, code in self.passages(hashes, size, np.array(near)):
                     self.compare(hashes, (width, size), start, code, least, best)

@@ -54,6 +54,21 @@ def test_matches_are_those_of_brute_force(spark):
     assert len(want) > 60
 
 
+def test_long_items_with_a_run_of_other_words_are_found(spark):
+    rng = random.Random(3)
+    for size, run in ((200, 17), (400, 40)):
+        items = [rng.choices([f"w{i}" for i in range(3000)], k=size) for _ in range(60)]
+        docs = []
+        for i, item in enumerate(items):
+            at = rng.randint(5, size - run - 5)
+            copy = item[:at] + [f"other{rng.randrange(10**6)}" for _ in range(run)] + item[at + run :]
+            assert plain_similarity(copy, item) >= 0.8
+            docs.append((i, " ".join(["before"] * 9 + copy + ["after"] * 9)))
+        frame = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], ITEMS)
+        got = {(r.doc_id, r.item_id) for r in benchmark_matches(spark.createDataFrame(docs, DOCS), frame).collect()}
+        assert got <= {(i, i) for i in range(60)} and len(got) >= 57
+
+
 def test_window_codes_are_majorities():
     hashes = mixed(np.arange(1, 40, dtype=np.uint64), 5)
     for width in (1, 4, 9):
