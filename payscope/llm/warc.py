@@ -24,8 +24,14 @@ RESPONSE = ("record_id", "target_uri", "warc_date", "http_headers", "payload")
 
 DERIVED = "record_id string, record_type string, refers_to string, target_uri string, payload_digest string, block_digest string, headers string, block string"
 
-UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|head|noscript|template)\b.*?(?:</\1\s*>|$)", re.S | re.I)
-BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|main|pre|blockquote|title|dd|dt)\b[^>]*>", re.I)
+UNSEEN = re.compile(
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|$)"
+    r"|<title(?:\s[^>]*)?(?<!/)>.*?(?:</title\s*>|(?=</head\b|<body\b)|$)",
+    re.S | re.I,
+)
+"""Parts without text to see. Of a head, which need not be closed, only these hold text: any other text ends it."""
+
+BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|main|pre|blockquote|dd|dt)\b[^>]*>", re.I)
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 BLANK = re.compile(r"[^\S\n]+")
 EMPTY_LINES = re.compile(r"\s*\n\s*")

@@ -44,6 +44,14 @@ def test_broken_html_ends(spark):
     assert plain_text(" \n\t ") == ""
 
 
+def test_a_head_may_be_left_open():
+    head = "<html><head><title>T</title><meta name=a content=b><style>p{}</style><script>x</script>"
+    assert plain_text(f"{head}<body><p>One</p>two</body></html>") == "One\ntwo"
+    assert plain_text(f"{head}<p>One</p>two") == "One\ntwo"
+    assert plain_text(f"{head}One<p>two") == "One\ntwo"
+    assert plain_text("<head><title>T</head><body>One <svg><title/></svg>two") == "One two"
+
+
 def test_nulls_repeats_clashes_and_an_empty_table(spark):
     df = spark.createDataFrame([(None,) * 6, (1, "r") + (None,) * 4, (1, "r") + (None,) * 4], SCHEMA).withColumn("block", F.lit(1))
     got = derived_records(df, "id").collect()
