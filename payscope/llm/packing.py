@@ -3,14 +3,15 @@
 A document's length is counted in ids. One longer than the longest sequence is
 cut into full sequences and a rest; rests and short documents are packed by best
 fit, longest first. A piece goes into the open sequence that it fills best. If
-none has room, one is opened at the permitted length that promises the least padding
-for what is still to come, and at the end every sequence shrinks to the shortest
+none has room, one is opened at the permitted length that the pieces still to come
+would leave least padding in, and at the end every sequence shrinks to the shortest
 permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,14 +28,26 @@ SHARD_DOCS = 20_000
 PLACED = "doc_id long, piece long, start long, length long, sequence string, offset long, capacity long"
 
 
-def capacity_to_open(length: int, capacities: tuple[int, ...], rest: float) -> int:
-    """The capacity to open for a piece of ``length`` when ``rest`` more ids are still to be placed.
+def padding(room: int, values: list[int], counts: list[int]) -> int:
+    """What stays empty of ``room`` if the longest pieces that fit go there, one after the other.
 
-    The cost of a capacity is the share of it that stays empty even if all of the
-    rest goes there; of equally good ones the largest leaves most choice.
+    ``values`` are the distinct lengths in rising order, with ``counts`` pieces each
+    still to be placed.
+    """
+    at = len(values)
+    while room and (at := min(at, bisect_right(values, room)) - 1) >= 0 and values[at]:
+        room -= values[at] * min(room // values[at], counts[at])
+    return room
+
+
+def capacity_to_open(length: int, capacities: tuple[int, ...], values: list[int], counts: list[int]) -> int:
+    """The capacity to open for a piece of ``length`` when the given others are still to be placed.
+
+    The cost of a capacity is the share of it that they would leave empty; of
+    equally good ones the largest leaves most choice.
     """
     fitting = capacities[bisect_left(capacities, length) :]
-    return min(fitting, key=lambda c: (max(0, c - length - rest) / c, -c))
+    return min(fitting, key=lambda c: (padding(c - length, values, counts) / c, -c))
 
 
 def best_fit(lengths: Iterable[int], capacities: tuple[int, ...]) -> tuple[list[int], list[int], list[int]]:
@@ -44,17 +57,19 @@ def best_fit(lengths: Iterable[int], capacities: tuple[int, ...]) -> tuple[list[
     bins are kept in order of their room, so the tightest fit is one search away.
     """
     lengths = list(lengths)
-    rest = sum(lengths)
+    values, counts = map(list, zip(*sorted(Counter(lengths).items()))) if lengths else ([], [])
     rooms: list[tuple[int, int]] = []  # free ids and number of each bin that has any
     used: list[int] = []
     bins, offsets = [], []
     for length in lengths:
-        rest -= length
+        if length < values[-1]:
+            values.pop(), counts.pop()
+        counts[-1] -= 1
         at = bisect_left(rooms, (length, -1))
         if at < len(rooms):
             room, number = rooms.pop(at)
         else:
-            room, number = capacity_to_open(length, capacities, rest), len(used)
+            room, number = capacity_to_open(length, capacities, values, counts), len(used)
             used.append(0)
         bins.append(number)
         offsets.append(used[number])

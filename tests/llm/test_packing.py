@@ -46,6 +46,13 @@ def test_best_fit_takes_the_tightest_room():
     assert (bins, offsets, capacity) == ([0, 1, 1, 0, 2], [0, 0, 6, 7, 0], [10, 10, 4])
 
 
+def test_lengths_are_chosen_by_what_fits_them():
+    *_, capacity = best_fit([3000] * 1000, (3000, 8192))
+    assert capacity == [3000] * 1000
+    *_, capacity = best_fit([5000] * 100 + [3000] * 300, (3000, 8000))
+    assert sorted(capacity) == [3000] * 200 + [8000] * 100
+
+
 def test_odd_rows(spark):
     rows = [(None, "x"), (None, "yy"), (1, None), (2, ""), (3, "abc"), (3, "abc")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
