@@ -11,13 +11,13 @@ from payscope.operators.sizing import materialize
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node next to it."""
     both = edges.union(edges.select("b", "a")).toDF("a", "b")
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
     return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    least = materialize(edges.groupBy("a").agg(F.min("b").alias("m")), "least")
     moved = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 
@@ -27,9 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of long node ids. Rounds of two star operations
     shorten all paths until each node hangs on its smallest; a path of n nodes
-    takes about log(n) rounds. Neighbours are reduced to their minimum before
-    they are shuffled, so a node with very many edges is no special case. Smallest
-    nodes themselves are not returned. Nulls and self-links are ignored.
+    takes about log(n) rounds. Each node's smallest neighbour is written out and
+    read back before its edges meet it, so that Spark can split the edges of a
+    node that has very many over several tasks. Smallest nodes themselves are not
+    returned. Nulls and self-links are ignored.
     """
     a, b = edges.columns
     now = materialize(
