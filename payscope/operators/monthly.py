@@ -25,9 +25,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.operators.ranking import LOCAL_MAX_VALUES, better_counts
+from payscope.operators.ranking import better_counts
 from payscope.operators.scoring import (
     METRIC_COLUMNS,
+    RANKED_METRICS,
     RANK_COLUMNS,
     SEGMENT_RULES,
     TIER_COLUMNS,
@@ -87,27 +88,14 @@ def month_end_metrics(rows: DataFrame, last_month: date | None = None) -> DataFr
     )
 
 
-def score_by_month(
-    metrics: DataFrame,
-    cuts: tuple[float, ...] = TIER_CUTS,
-    rules=SEGMENT_RULES,
-    local_max_values: int = LOCAL_MAX_VALUES,
-) -> DataFrame:
+def score_by_month(metrics: DataFrame, cuts: tuple[float, ...] = TIER_CUTS, rules=SEGMENT_RULES) -> DataFrame:
     """Segment table per month end from :func:`month_end_metrics` rows.
 
     ``metrics`` is read several times, so pass a materialized frame.
     """
     sizes = metrics.groupBy("month_end").agg(F.count(F.lit(1)).alias("_n"))
-    out = metrics
-    for value, better, asc in (
-        ("recency", "r_better", True),
-        ("frequency", "f_better", False),
-        ("monetary", "m_better", False),
-    ):
-        out = better_counts(
-            out, value, better, ascending=asc, local_max_values=local_max_values, by=["month_end"], counts_from=metrics
-        )
-    tiers = out.join(sizes, "month_end").select(*metrics.columns, *rank_tier_columns(F.col("_n"), cuts))
+    counted = better_counts(metrics, RANKED_METRICS, by=["month_end"])
+    tiers = counted.join(sizes, "month_end").select(*metrics.columns, *rank_tier_columns(F.col("_n"), cuts))
     return rfm_segments(rfm_scores(tiers), rules).select(*MONTHLY_SEGMENT_COLUMNS)
 
 

@@ -93,17 +93,20 @@ def segment_members(segments: DataFrame, segment: str | None = None) -> DataFram
 def semi_join_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Keep rows whose ``customer_id`` is a member; never multiplies rows.
 
-    Spark broadcasts a member list that turns out small. Otherwise both sides
-    are shuffled with nothing between shuffle and join, so that a customer with
-    a very large share of the rows is split over tasks.
+    Spark broadcasts a member list that turns out small. Otherwise it shuffles both
+    sides and splits a customer with a very large share of the rows over tasks. It
+    could not do so if an aggregate by customer were to use the join's shuffle, so
+    the join is on the id's complement: the aggregate then combines rows in every
+    task and shuffles the little that is left.
     """
-    return rows.join(members, "customer_id", "left_semi")
+    ids = members.select(F.bitwise_not("customer_id").alias("_member"))
+    return rows.join(ids, F.bitwise_not(rows["customer_id"]) == ids["_member"], "left_semi")
 
 
 def label_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
-    """Inner-join each row to its customer's segment label (scored customers only)."""
-    labels = segments.select("customer_id", "segment").where(F.col("customer_id").isNotNull())
-    return rows.join(labels, "customer_id", "inner")
+    """Inner-join each row to its customer's segment label (scored customers only), on ids as :func:`semi_join_members`."""
+    labels = segments.select(F.bitwise_not("customer_id").alias("_member"), "segment")
+    return rows.join(labels, F.bitwise_not(rows["customer_id"]) == labels["_member"]).drop("_member")
 
 
 def segment_payments(payments: DataFrame, segments: DataFrame, segment: str) -> DataFrame:

@@ -1,121 +1,67 @@
 """Exact, tie-aware global ranks computed without a single-partition window.
 
 ``percent_rank`` over an unpartitioned window moves every row into one task.
-Here the ranking runs on the distinct values of the ranked column instead:
-
-1. Count rows per distinct value.
-2. If there are few distinct values (checked), order them in one small window
-   and broadcast the result.
-3. Otherwise split the value range into ordered buckets at approximate
-   quantiles (fixed as literals, so every branch of the plan sees the same
-   ones), total each bucket, turn the totals into offsets, and count better
-   values inside each bucket with a window partitioned by bucket.
-4. Join the counts back on the value, NULL-safely.
-
-Approximate boundaries only affect how evenly the buckets are filled; the
-counts themselves are exact.
+Here the distinct values of all ranked columns are counted first. The counts are
+range-partitioned, best values first, so a value's rank is the total of the
+partitions before its own plus a running total within it. Any number of values
+takes this one way, and only one row per partition meets the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LOCAL_MAX_VALUES = 1_000_000
-"""Most distinct values ranked in one window task before bucketing is used."""
-
-RANK_BUCKETS = 256
-"""Number of value buckets used when there are many distinct values."""
-
+from payscope.operators.sizing import materialize
 
-def _order(value: str, ascending: bool) -> Column:
-    c = F.col(value)
-    return c.asc_nulls_first() if ascending else c.desc_nulls_last()
 
+def _place(value: str, ascending: bool) -> tuple[Column, Column]:
+    """Two sort keys that put the best value first: the place of NULL, then the value.
 
-def _bucket_index(v: Column, bounds: list[float]) -> Column:
-    """Number of ``bounds`` that are <= ``v``, as a balanced comparison tree."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(v >= F.lit(bounds[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
-
-    return build(0, len(bounds))
+    The complement of a whole number reverses the order without an overflow.
+    """
+    v = F.col(value).cast("long")
+    null_late = F.col(value).isNotNull() if ascending else F.col(value).isNull()
+    return null_late, F.coalesce(v if ascending else F.bitwise_not(v), F.lit(0).cast("long"))
 
 
-def better_counts(
-    df: DataFrame,
-    value: str,
-    out: str,
-    ascending: bool,
-    local_max_values: int = LOCAL_MAX_VALUES,
-    buckets: int = RANK_BUCKETS,
-    distinct_values: int | None = None,
-    by: Sequence[str] = (),
-    counts_from: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``out``: the number of rows of ``df`` whose ``value`` is strictly better.
+def better_counts(df: DataFrame, ranked: Mapping[str, tuple[str, bool]], by: Sequence[str] = ()) -> DataFrame:
+    """Add, for each entry of ``ranked``, the number of rows of ``df`` whose value is strictly better.
 
-    ``ascending=True`` means smaller is better and NULL is best; otherwise
-    larger is better and NULL is worst. Equal values get equal counts.
-    ``distinct_values``, when known, is the exact number of distinct values
-    (NULL counting as one) and saves the size check. With ``by``, rows are
-    compared only within their group of ``by`` values; the groups (a month
-    end, say) are expected to be few. ``counts_from``, when given, holds the
-    same rows as ``df`` with fewer columns (the frame ``df`` was derived from
-    by adding columns); values are counted there, so chained rankings do not
-    recompute the earlier ones.
+    ``ranked`` maps a new column to ``(value, ascending)``. Ascending means that
+    smaller is better and NULL is best; otherwise larger is better and NULL is
+    worst. Values are whole numbers. Equal values get equal counts. With ``by``,
+    rows are compared only within their group of ``by`` values, which must not be
+    NULL. ``df`` is read once more for each entry, so pass a materialized frame.
     """
-    by = list(by)
-    # Group columns travel under their own names, so the join back is unambiguous.
-    group_keys = [F.col(c).alias(f"_by{i}") for i, c in enumerate(by)]
-    source = counts_from if counts_from is not None else df
-    counts = source.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    if by:
-        before = before.partitionBy(*by)
-    if distinct_values is None:
-        few = counts.count() <= local_max_values
-    else:
-        few = distinct_values <= local_max_values
-
-    if few:
-        ranked = counts.withColumn(
-            out, F.coalesce(F.sum("_n").over(before.orderBy(_order(value, ascending))), F.lit(0))
-        )
-        ranked = F.broadcast(ranked.select(*group_keys, F.col(value).alias("_v"), out))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = sorted(set(counts.approxQuantile(value, probs, 1.0 / (4 * buckets))))
-        idx = _bucket_index(F.col(value), bounds)
-        k = len(bounds)
-        if ascending:
-            bucket = F.when(F.col(value).isNull(), F.lit(-1)).otherwise(idx)
-        else:
-            bucket = F.when(F.col(value).isNull(), F.lit(k + 1)).otherwise(F.lit(k) - idx)
-        keyed = counts.withColumn("_b", bucket)
-        offsets = (
-            keyed.groupBy(*by, "_b")
-            .agg(F.sum("_n").alias("_bn"))
-            .withColumn("_off", F.coalesce(F.sum("_bn").over(before.orderBy("_b")), F.lit(0)))
-            .select(*by, "_b", "_off")
-        )
-        # Without groups there are at most k + 2 bucket rows.
-        offsets = offsets if by else F.broadcast(offsets)
-        within = Window.partitionBy(*by, "_b").orderBy(_order(value, ascending)).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        ranked = (
-            keyed.join(offsets, [*by, "_b"])
-            .withColumn(out, F.col("_off") + F.coalesce(F.sum("_n").over(within), F.lit(0)))
-            .select(*group_keys, F.col(value).alias("_v"), out)
-        )
-    cond = df[value].eqNullSafe(ranked["_v"])
-    for i, c in enumerate(by):
-        cond = cond & (df[c] == ranked[f"_by{i}"])
-    joined = df.join(ranked, cond, "inner")
-    return joined.drop("_v", *[f"_by{i}" for i in range(len(by))])
+    groups = [f"_by{i}" for i in range(len(by))]
+    places = [
+        F.struct(F.lit(i).alias("_metric"), *[c.alias(n) for n, c in zip(("_late", "_key"), _place(*how))])
+        for i, how in enumerate(ranked.values())
+    ]
+    values = df.select(*[F.col(c).alias(g) for g, c in zip(groups, by)], F.explode(F.array(*places)).alias("_v"))
+    counts = values.select(*groups, "_v.*").groupBy("_metric", *groups, "_late", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    # Written out, so that every later step sees the same partitions.
+    parts = materialize(
+        counts.repartitionByRange("_metric", *groups, "_late", "_key").withColumn("_part", F.spark_partition_id()), "value-counts"
+    )
+    before = lambda *keys: Window.partitionBy("_metric", *groups, *keys).rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+    offsets = parts.groupBy("_metric", *groups, "_part").agg(F.sum("_n").alias("_sum")).select(
+        "_metric", *groups, "_part", total("_sum", before().orderBy("_part")).alias("_before")
+    )
+    within = total("_n", before("_part").orderBy("_late", "_key"))
+    better = materialize(
+        parts.join(offsets, ["_metric", *groups, "_part"]).withColumn("_better", F.col("_before") + within), "better-counts"
+    )
+    out = df
+    for i, (name, how) in enumerate(ranked.items()):
+        side = better.where(F.col("_metric") == i).select(*groups, "_late", "_key", F.col("_better").alias(name))
+        late, key = _place(*how)
+        same = (late == side["_late"]) & (key == side["_key"])
+        for group, column in zip(groups, by):
+            same = same & (out[column] == side[group])
+        out = out.join(side, same).drop("_late", "_key", *groups)
+    return out

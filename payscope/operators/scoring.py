@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.operators.payments import enrich_payments, stack_periods
-from payscope.operators.ranking import LOCAL_MAX_VALUES, better_counts
+from payscope.operators.ranking import better_counts
 
 # Segment rules, tried in this order; the first pattern matching the whole
 # three-digit score wins. In a pattern, x stands for any tier digit 1-4.
@@ -58,46 +58,8 @@ def rfm_metrics(rows: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def metric_stats_exprs() -> dict[str, Column]:
-    """Aggregates giving the customer count and, per metric, an estimate of its
-    distinct values (NULL counting as one), used to choose the ranking path."""
-    out = {"n": F.count(F.lit(1))}
-    for c in METRIC_COLUMNS:
-        out[c] = F.approx_count_distinct(c) + F.max(F.col(c).isNull().cast("int"))
-    return out
-
-
-def metric_stats(metrics: DataFrame) -> dict[str, int]:
-    """Customer count and estimated distinct values per metric, in one job."""
-    row = metrics.agg(*[e.alias(k) for k, e in metric_stats_exprs().items()]).first()
-    return {k: int(row[k] or 0) for k in ("n", *METRIC_COLUMNS)}
-
-
-def rfm_better_counts(
-    metrics: DataFrame, stats: dict[str, int], local_max_values: int = LOCAL_MAX_VALUES
-) -> DataFrame:
-    """Add ``r_better``, ``f_better``, ``m_better``: customers strictly better on each metric.
-
-    Recency: smaller is better. Frequency and monetary: larger is better, and
-    a NULL monetary is worse than any value.
-    """
-    out = metrics
-    # Distinct counts are estimates: rank in one window only with a wide margin,
-    # otherwise let the ranking check the exact count itself.
-    def known(value: str) -> int | None:
-        estimate = int(stats[value] or 0)
-        return estimate if estimate * 2 <= local_max_values else None
-
-    for value, better, asc in (
-        ("recency", "r_better", True),
-        ("frequency", "f_better", False),
-        ("monetary", "m_better", False),
-    ):
-        out = better_counts(
-            out, value, better, ascending=asc,
-            local_max_values=local_max_values, distinct_values=known(value), counts_from=metrics,
-        )
-    return out
+RANKED_METRICS = {"r_better": ("recency", True), "f_better": ("frequency", False), "m_better": ("monetary", False)}
+"""Per count of better customers: its metric, and whether smaller is better. A NULL monetary value is worst."""
 
 
 def _rank(better: str, n: int | Column) -> Column:
@@ -127,21 +89,14 @@ def rank_tier_columns(n: int | Column, cuts: tuple[float, ...] = TIER_CUTS) -> l
     ]
 
 
-def rank_and_tier(
-    metrics: DataFrame,
-    cuts: tuple[float, ...] = TIER_CUTS,
-    local_max_values: int = LOCAL_MAX_VALUES,
-    stats: dict[str, int] | None = None,
-) -> DataFrame:
+def rank_and_tier(metrics: DataFrame, cuts: tuple[float, ...] = TIER_CUTS, customers: int | None = None) -> DataFrame:
     """Add percent ranks (0 best, all 0 for a single customer) and tiers (1 best).
 
     ``metrics`` holds one row per customer; it is read several times, so pass
-    a materialized frame. ``stats`` (from :func:`metric_stats_exprs`) saves a pass.
+    a materialized frame. ``customers``, its number of rows, saves a pass.
     """
-    stats = stats if stats is not None else metric_stats(metrics)
-    n = int(stats["n"])
-    counted = rfm_better_counts(metrics, stats, local_max_values)
-    return counted.select(*metrics.columns, *rank_tier_columns(n, cuts))
+    n = metrics.count() if customers is None else customers
+    return better_counts(metrics, RANKED_METRICS).select(*metrics.columns, *rank_tier_columns(n, cuts))
 
 
 def rfm_scores(tiers: DataFrame) -> DataFrame:
@@ -182,12 +137,7 @@ SEGMENT_TABLE_COLUMNS = [
 
 
 def score_customers(
-    metrics: DataFrame,
-    cuts: tuple[float, ...] = TIER_CUTS,
-    rules=SEGMENT_RULES,
-    local_max_values: int = LOCAL_MAX_VALUES,
-    stats: dict[str, int] | None = None,
+    metrics: DataFrame, cuts: tuple[float, ...] = TIER_CUTS, rules=SEGMENT_RULES, customers: int | None = None
 ) -> DataFrame:
     """Full per-customer segment table from per-customer metrics."""
-    tiers = rank_and_tier(metrics, cuts, local_max_values, stats)
-    return rfm_segments(rfm_scores(tiers), rules).select(*SEGMENT_TABLE_COLUMNS)
+    return rfm_segments(rfm_scores(rank_and_tier(metrics, cuts, customers)), rules).select(*SEGMENT_TABLE_COLUMNS)

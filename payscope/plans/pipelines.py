@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from payscope import AS_OF
 from payscope.functions.expressions import is_success
 from payscope.operators.payments import enrich_payments, join_products, segment_payments, stack_periods
-from payscope.operators.scoring import metric_stats_exprs, score_customers
+from payscope.operators.scoring import score_customers
 from payscope.operators.sizing import materialize, materialize_observed
 from payscope.plans import cohort_reports, mix, promotions, purchases
 from payscope.plans.segment_table import (
@@ -112,8 +112,8 @@ def refresh_segment_table(
             F.col("_p_mon").isNull() & F.col("_d_mon").isNull(), F.lit(None).cast("long")
         ).otherwise(F.coalesce("_p_mon", F.lit(0)) + F.coalesce("_d_mon", F.lit(0))).alias("monetary"),
     )
-    metrics, stats = materialize_observed(merged, "refreshed-metrics", metric_stats_exprs())
-    return score_customers(metrics, stats=stats)
+    metrics, stats = materialize_observed(merged, "refreshed-metrics", {"n": F.count(F.lit(1))})
+    return score_customers(metrics, customers=stats["n"])
 
 
 REFRESH_FROM = (2017, "2017-12-31")

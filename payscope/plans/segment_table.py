@@ -25,7 +25,6 @@ from payscope.operators.payments import (
 )
 from payscope.operators.scoring import (
     SEGMENT_TABLE_COLUMNS,
-    metric_stats_exprs,
     rfm_metrics,
     score_customers,
     scoring_input,
@@ -51,9 +50,9 @@ def build_segment_table(
     final join each read them.
     """
     metrics, stats = materialize_observed(
-        rfm_metrics(scoring_input(periods, products, where), as_of), "rfm-metrics", metric_stats_exprs()
+        rfm_metrics(scoring_input(periods, products, where), as_of), "rfm-metrics", {"n": F.count(F.lit(1))}
     )
-    return score_customers(metrics, stats=stats)
+    return score_customers(metrics, customers=stats["n"])
 
 
 def save_segment_table(segments: DataFrame, root: str, as_of: str) -> str:

@@ -16,9 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a customer with very many payments even where a later aggregate by
-    # customer then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state (deduplication fingerprints, per-key aggregates) lives in
     # RocksDB on local disk with changelog checkpoints, not in executor memory.
     "spark.sql.streaming.stateStore.providerClass":

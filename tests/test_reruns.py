@@ -6,8 +6,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from payscope.operators import cohorts
 from payscope.operators.payments import segment_payments
-from payscope.plans import pipelines, segment_reports, segment_table
+from payscope.plans import cohort_reports, pipelines, promotions, purchases, segment_reports, segment_table
 from payscope.plans.segment_slices import segment_slice
 from payscope.plans.segment_table import BEST
 from payscope.sources.schemas import METHODS_SCHEMA, PAYMENTS_SCHEMA, PRODUCTS_SCHEMA
@@ -103,21 +104,34 @@ def test_report_runs_write_what_the_single_reports_return(spark, data_root, job,
         assert as_text(spark.read.parquet(written[name].path)) == as_text(report(segment_slice(spark, data_dir, segment, **how))), name
 
 
-def test_a_busy_customer_is_split_over_tasks(spark):
-    """Without a broadcast, adaptive execution splits the customer who makes nearly all payments."""
-    hot = spark.range(0, 400_000, 1, 32).selectExpr("if(id % 50 = 0, id, 7L) as customer_id", "id as order_id", "uuid() as filler")
+PER_CUSTOMER = [
+    promotions.promotion_share_by_customer, promotions.spend_summary, purchases.favorite_weekday, purchases.purchase_interval_distribution,
+    purchases.first_purchase_mix, purchases.purchase_age_buckets, purchases.last_purchase_top, cohorts.cohort_retention,
+    cohort_reports.cohort_retention_vs_peak, cohort_reports.cohort_channel_mix,
+]
+
+
+@pytest.mark.parametrize("report", PER_CUSTOMER, ids=lambda r: r.__name__)
+def test_a_busy_customer_is_split_over_tasks(spark, report):
+    """Without a broadcast, adaptive execution splits the customer who makes nearly all payments, also before a report by customer."""
+    # Hashes, so that compression doesn't hide how much the customer has.
+    hot = spark.range(0, 400_000, 1, 32).withColumn("h", F.abs(F.xxhash64("id") % 10**9)).selectExpr(
+        "if(id % 50 = 0, id, 7L) as customer_id", "h as order_id", "h as final_price", "uuid() as sub_category", "string(h) as promotion_id",
+        "if(h % 2 = 0, 'Online', 'Offline') as online_offline", "timestamp_ntz'2018-01-01' + make_interval(0, 0, 0, 0, 0, 0, h % 30000000) as transaction_date",
+    )
     segments = spark.range(0, 400_000).selectExpr("id as customer_id", "'A' as segment")
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     before = {k: spark.conf.get(k, None) for k in settings}
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        rows = segment_payments(hot, segments, "A").withColumn("task", F.spark_partition_id())
-        assert len(rows.where("customer_id = 7").groupBy("task").agg(F.max("filler")).collect()) > 3
+        out = report(segment_payments(hot, segments, "A"))
+        out.collect()
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
