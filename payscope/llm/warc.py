@@ -24,19 +24,38 @@ RESPONSE = ("record_id", "target_uri", "warc_date", "http_headers", "payload")
 
 DERIVED = "record_id string, record_type string, refers_to string, target_uri string, payload_digest string, block_digest string, headers string, block string"
 
+END_OF_TITLE = r"(?:</title\s*>|(?=</head\b|<body\b)|$)"
 UNSEEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|$)"
-    r"|<title(?:\s[^>]*)?(?<!/)>.*?(?:</title\s*>|(?=</head\b|<body\b)|$)",
-    re.S | re.I,
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|$)|<title(?:\s[^<>]*)?(?<!/)>.*?" + END_OF_TITLE, re.S | re.I,
 )
-"""Parts without text to see. Of a head, which need not be closed, only these hold text: any other text ends it."""
+"""Parts without text to see. Of a head, which need not be closed, only these hold text: any other text ends it.
 
-BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|main|pre|blockquote|dd|dt)\b[^>]*>", re.I)
-TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
+A tag ends before the next ``<`` at the latest, here and below, and what is left
+open runs to the end of the page. So no part of a page is searched again and again.
+"""
+
+BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|main|pre|blockquote|dd|dt)\b[^<>]*>", re.I)
+TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
 BLANK = re.compile(r"[^\S\n]+")
 EMPTY_LINES = re.compile(r"\s*\n\s*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+TITLE = re.compile(r"<title(?:\s[^<>]*)?>(.*?)" + END_OF_TITLE, re.S | re.I)
+LINK = re.compile(r"""<a\b[^<>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s<>]+))""", re.I)
+CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
+
+DECLARED_WITHIN = 1024
+"""Bytes at a page's start in which it may name its own character set."""
+
+
+def decoded(payload: bytes, headers: str) -> str:
+    """The page's text by the character set that its headers name, else by its own, else as UTF-8; odd bytes are replaced."""
+    for place in (headers, payload[:DECLARED_WITHIN].decode("latin-1")):
+        named = CHARSET.search(place)
+        if named:
+            try:
+                return payload.decode(named[1], errors="replace")
+            except (LookupError, ValueError):  # no such character set, or none for text
+                continue
+    return payload.decode(errors="replace")
 
 
 def plain_text(html: str) -> str:
@@ -59,10 +78,10 @@ def derived_id(record_id: str | None, kind: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {kind}')}>"
 
 
-def derive(record_id: str | None, uri: str | None, date: str | None, http: str | None, payload: str | None) -> Iterator[tuple]:
+def derive(record_id: str | None, uri: str | None, date: str | None, http: str | None, payload: bytes | None) -> Iterator[tuple]:
     """The metadata and the conversion record of one response, in the order of ``DERIVED``."""
-    html = payload or ""
-    source = digest(html.encode())
+    html = decoded(payload or b"", http or "")
+    source = digest(payload or b"")
     sent = [line.strip() for line in (http or "").splitlines() if line.strip()]
     title = TITLE.search(html)
     fields = [f"source-header: {line}" for line in sent] + [f"source-payload-digest: {source}"]
@@ -89,8 +108,9 @@ def derived_records(responses: DataFrame, key: str) -> DataFrame:
 
     ``responses`` has the columns ``RESPONSE`` and an integer ``key``. ``headers``
     followed by ``block`` and two line ends is the record as a WARC file holds
-    it. A null body is an empty one; null ids, addresses and dates leave their
-    headers out. Repeated responses give repeated records with the same ids.
+    it. The body may be binary or text; its digest is that of its own bytes. A null
+    body is an empty one; null ids, addresses and dates leave their headers out.
+    Repeated responses give repeated records with the same ids.
     """
     names = [key, *(c.split()[0] for c in DERIVED.split(", "))]
 
@@ -103,5 +123,5 @@ def derived_records(responses: DataFrame, key: str) -> DataFrame:
             columns = list(zip(*out)) or [()] * len(names)
             yield pa.record_batch([pa.array(c, pa.string() if i else pa.int64()) for i, c in enumerate(columns)], names=names)
 
-    slim = responses.select(F.col(key).cast("long"), *[F.col(c).cast("string") for c in RESPONSE])
+    slim = responses.select(F.col(key).cast("long"), *[F.col(c).cast("string") for c in RESPONSE[:-1]], F.col(RESPONSE[-1]).cast("binary"))
     return slim.mapInArrow(batches, f"{key} long, {DERIVED}")

@@ -2,8 +2,9 @@
 
 import base64
 import hashlib
+import time
 
-from payscope.llm.warc import RESPONSE, derived_records, plain_text
+from payscope.llm.warc import RESPONSE, derive, derived_records, plain_text
 from pyspark.sql import functions as F
 
 SCHEMA = "id long, " + ", ".join(f"{c} string" for c in RESPONSE)
@@ -57,3 +58,27 @@ def test_nulls_repeats_clashes_and_an_empty_table(spark):
     got = derived_records(df, "id").collect()
     assert len(got) == 6 and len({r.record_id for r in got}) == 4
     assert derived_records(df.limit(0), "id").count() == 0
+
+
+def test_open_tags_take_time_in_proportion_to_the_page():
+    for part in ("<a ", "<title ", "<title>", "<p", "<a href=", "<script ", '<a href="x', "<!-", "charset="):
+        page = (part * 400_000)[:1_000_000].encode()
+        start = time.process_time()
+        assert len(list(derive("r", None, None, None, page))) == 2
+        assert time.process_time() - start < 5, part
+
+
+def test_bodies_are_digested_as_bytes_and_decoded_by_their_character_set(spark):
+    page = "<title>Café</title><p>Größe"
+    sent = [  # headers, body, text
+        ("Content-Type: text/html; charset=ISO-8859-1", page.encode("latin-1"), "Größe"),
+        ("Content-Type: text/html", ("<meta charset=latin1>" + page).encode("latin-1"), "Größe"),
+        ("Content-Type: text/html; charset=none-such", page.encode(), "Größe"),
+        (None, page.encode("latin-1"), "Gr��e"),
+    ]
+    rows = [(i, f"r{i}", None, None, headers, body) for i, (headers, body, _) in enumerate(sent)]
+    df = spark.createDataFrame(rows, SCHEMA.replace("payload string", "payload binary"))
+    got = {r.id: r for r in derived_records(df, "id").where("record_type = 'conversion'").collect()}
+    for i, (_, body, text) in enumerate(sent):
+        assert got[i].block == text
+        assert got[i].payload_digest == "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
