@@ -11,8 +11,9 @@ all reports, instead of rescoring every customer for each report.
 
 from __future__ import annotations
 
-import os
+import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +25,14 @@ from payscope.operators.payments import (
     stack_periods,
 )
 from payscope.operators.scoring import (
+    SEGMENT_RULES,
     SEGMENT_TABLE_COLUMNS,
+    TIER_CUTS,
     rfm_metrics,
     score_customers,
     scoring_input,
 )
-from payscope.operators.sizing import materialize, materialize_observed
+from payscope.operators.sizing import materialize_observed
 from payscope.session import job_root
 from payscope.sources.schemas import SEGMENTS_SCHEMA
 from payscope.sources.tables import PERIOD_TABLES, input_stamp, read_tables, table_path
@@ -75,30 +78,50 @@ def load_segment_table(spark: SparkSession, root: str, as_of: str) -> DataFrame:
 
 _MEMO: dict = {}
 
+INPUT_RECORD = "as_of string, years string, files long, files_hash long"
+"""What a saved table was made of: its dates, and the number and a hash of the input's files."""
+
 
 def _fingerprint(spark: SparkSession, data_dir: str, years: tuple[int, ...]) -> tuple:
     names = [PERIOD_TABLES[y] for y in years] + ["products"]
     return input_stamp(spark, [table_path(data_dir, name) for name in names])
 
 
+def _saved_for(spark: SparkSession, folder: str, record: tuple) -> DataFrame | None:
+    """The table saved in ``folder``, if its record is complete and equals ``record``."""
+    try:
+        saved = spark.read.schema(INPUT_RECORD).parquet(f"{folder}/input").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.schema(SEGMENTS_SCHEMA).parquet(f"{folder}/table") if saved and tuple(saved) == record else None
+
+
 def segment_table(
     spark: SparkSession,
     data_dir: str,
     as_of: str = AS_OF,
     years: tuple[int, ...] = (2017, 2018),
 ) -> DataFrame:
-    """Segment table of a data folder, computed once per session, folder and date, and anew when the input's files change."""
-    key = (
-        spark.sparkContext.applicationId,
-        os.path.abspath(data_dir),
-        as_of,
-        years,
-        _fingerprint(spark, data_dir, years),
-    )
+    """Segment table of a data folder and date, computed once and anew when the input's files or the rules change.
+
+    It is saved under the output folder with a record of the input, written last,
+    so that a later session finds it, and takes it only if it is whole and current.
+    """
+    record = (as_of, ",".join(map(str, years)), *_fingerprint(spark, data_dir, years))
+    made_of = hashlib.sha1(repr((record, SEGMENT_RULES, TIER_CUTS)).encode()).hexdigest()[:16]
+    folder = f"{job_root(spark, data_dir, 'scored')}/{made_of}"
+    key = (spark.sparkContext.applicationId, folder)
     if key not in _MEMO:
-        tables = read_tables(spark, data_dir)
-        built = build_segment_table([tables.period(y) for y in years], tables.products, as_of)
-        _MEMO[key] = materialize(built, "segments")
+        saved = _saved_for(spark, folder, record)
+        if saved is None:
+            tables = read_tables(spark, data_dir)
+            built = build_segment_table([tables.period(y) for y in years], tables.products, as_of)
+            built.write.mode("overwrite").parquet(f"{folder}/table")
+            spark.createDataFrame([record], INPUT_RECORD).coalesce(1).write.mode("overwrite").parquet(f"{folder}/input")
+            saved = spark.read.schema(SEGMENTS_SCHEMA).parquet(f"{folder}/table")
+        _MEMO[key] = saved
     return _MEMO[key]
 
 

@@ -1,10 +1,9 @@
 """Streaming jobs over payment attempts arriving as files.
 
-Each job reads the payment files as a stream, keeps its aggregate in Spark's
-checkpointed state store and writes, per micro-batch, only the rows that
-changed into a folder named by the batch id. Replaying a batch after a
-restart overwrites the same folder, so no change is written twice; readers
-take the newest change per key. Nothing is dropped for lateness: there is no
+Each job reads the payment files as a stream and keeps its aggregate in Spark's
+checkpointed state store. The current table is read from that saved state, so it
+costs as much as there are keys, however many batches there were. A restart goes
+on where the stream stopped. Nothing is dropped for lateness: there is no
 watermark, and the state is one row per key (customer, hour or window and
 method), so it stays bounded by the number of keys.
 """
@@ -96,41 +95,26 @@ def failure_rate_updates(stream: DataFrame, methods: DataFrame) -> DataFrame:
     )
 
 
-def write_changes(updates: DataFrame, root: str, checkpoint: str) -> None:
-    """Run ``updates`` over everything available, writing each batch's changed rows.
-
-    Batch ``n`` goes to ``root/batch=n``; a replayed batch overwrites its own
-    folder, so a restart never duplicates a change.
-    """
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{root}/batch={batch_id:012d}"
-        )
-
+def run_available(updates: DataFrame, checkpoint: str) -> None:
+    """Take everything available into the aggregate kept under ``checkpoint``, then stop."""
     query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        updates.writeStream.outputMode("update").format("noop")
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
 
-def latest_state(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
-    """Current table: the newest change of every key across all batch folders."""
-    changes = spark.read.option("basePath", root).parquet(f"{root}/batch=*")
-    value_cols = [c for c in changes.columns if c not in (*keys, "_batch", "batch")]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_v")
-    )
-    return latest.select(*keys, "_v.*")
+def saved_state(spark: SparkSession, checkpoint: str, keys: str, values: str) -> DataFrame:
+    """The aggregate kept under ``checkpoint``, one row per key.
+
+    ``keys`` and ``values`` name its columns with their types, in the query's order.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key").cast(f"struct<{keys}>"), F.col("value").cast(f"struct<{values}>")).select("key.*", "value.*")
 
 
-def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    base = job_root(spark, data_dir, f"streams/{name}")
-    return f"{base}/changes", f"{base}/checkpoint"
+def _checkpoint(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{job_root(spark, data_dir, f'streams/{name}')}/checkpoint"
 
 
 def payment_glob(data_dir: str) -> str:
@@ -144,44 +128,33 @@ def payment_glob(data_dir: str) -> str:
 
 def customer_metrics_stream_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Maintain per-customer RFM metrics from the payment stream; write and return the current table."""
-    changes, ckpt = _stream_dirs(spark, data_dir, "customer_metrics")
-    updates = customer_metrics_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).products)
-    write_changes(updates, changes, ckpt)
+    checkpoint = _checkpoint(spark, data_dir, "customer_metrics")
+    run_available(customer_metrics_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).products), checkpoint)
     table = f"{job_root(spark, data_dir, 'streams/customer_metrics')}/table"
-    latest_state(spark, changes, ["customer_id"]).write.mode("overwrite").parquet(table)
+    saved_state(
+        spark, checkpoint, "customer_id: bigint", "last_purchase: timestamp_ntz, frequency: bigint, monetary: bigint"
+    ).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table).select(
         "customer_id",
         F.datediff(F.lit(as_of).cast("date"), F.col("last_purchase").cast("date")).cast("int").alias("recency"),
-        F.col("frequency").cast("long").alias("frequency"),
-        F.col("monetary").cast("long").alias("monetary"),
+        "frequency",
+        "monetary",
     )
 
 
 def hourly_orders_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain successful orders and revenue per event-time hour; return the current table."""
-    changes, ckpt = _stream_dirs(spark, data_dir, "hourly_orders")
-    updates = hourly_orders_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).products)
-    write_changes(updates, changes, ckpt)
-    return latest_state(spark, changes, ["window_start"]).select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-        F.col("orders").cast("long"),
-        F.col("revenue").cast("long"),
-    )
+    checkpoint = _checkpoint(spark, data_dir, "hourly_orders")
+    run_available(hourly_orders_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).products), checkpoint)
+    return saved_state(spark, checkpoint, "window_start: timestamp_ntz", "orders: bigint, revenue: bigint")
 
 
 def failure_rate_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain attempts and failures per ten-minute window and method; return the current table."""
-    changes, ckpt = _stream_dirs(spark, data_dir, "failure_rate")
-    updates = failure_rate_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).methods)
-    write_changes(updates, changes, ckpt)
-    state = latest_state(spark, changes, ["window_start", "name"])
-    return state.select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-        "name",
-        F.col("attempts").cast("long"),
-        F.col("failed").cast("long"),
-        (F.col("failed") / F.col("attempts")).cast("double").alias("failure_rate"),
-    )
+    checkpoint = _checkpoint(spark, data_dir, "failure_rate")
+    run_available(failure_rate_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).methods), checkpoint)
+    state = saved_state(spark, checkpoint, "window_start: timestamp_ntz, name: string", "attempts: bigint, failed: bigint")
+    return state.withColumn("failure_rate", (F.col("failed") / F.col("attempts")).cast("double"))
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

@@ -1,277 +1,48 @@
 """Payment sessions kept current from the payment stream.
 
-A late attempt can extend a session already written, or bridge two sessions
-into one, so sessions cannot be appended like the per-key aggregates of
-:mod:`payscope.streaming.jobs`. Each micro-batch instead rewrites only the
-part of each customer's timeline it can change:
-
-1. The batch's distinct attempts (repeats are dropped across the whole stream
-   by row fingerprints held in the state store) are reduced to one point per
-   customer and timestamp and appended to a points table, each task's file
-   sorted by time.
-2. Per customer in the batch: the span of its new points, widened to every
-   current session that ends at most one gap before that span or starts at
-   most one gap after it. Sessions outside the widened span cannot change:
-   a new point more than one gap from a session neither joins it nor moves
-   its boundaries. The widened span is the customer's region.
-3. All points of the region (old and new) are sessionized with the batch
-   operator, which splits a busy customer's timeline over time buckets. The
-   regions' overall time range is a pushed-down scan filter, so Parquet footer
-   statistics skip the files and row groups of points outside it.
-4. The batch writes the region's sessions, plus a deletion marker for every
-   session it replaced whose start no longer begins a session. The current
-   table is the newest change per (customer, session start) that is not a
-   deletion.
-
-Attempts without a timestamp form one session per customer without a start or
-end, as in the batch query; a batch with such attempts recomputes it.
-
-Batch ``n`` writes ``points/batch=n`` and ``changes/batch=n`` and reads only
-earlier changes, so a batch replayed after a failure rewrites the same folders
-with the same rows.
-
-The change log is never rescanned whole: every ``snapshot_every`` batches the
-current table is written once more in full under ``snapshots/batch=n``, and a
-mark under ``marks/batch=n`` records that the copy is complete. Readers start
-from the newest marked copy and add only later change folders, chosen by
-partition pruning on the folder's batch number. Inside a batch, changes are
-further cut to the batch's customers and to sessions starting before the end
-of its span before the newest change per session is picked, so that shuffle
-is sized by the batch, not by the history.
+A late attempt can extend a session, or bridge two into one. So the stream only
+keeps the attempts: each distinct one is appended once to a table, by Spark's own
+file sink. Sessions are grouped from that table by the batch operator when they
+are read, which splits a busy customer's timeline over time buckets.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from payscope.operators.sessions import SESSION_GAP_SECONDS, attempt_points, sessionize_points
-from payscope.operators.sizing import materialize
+from payscope.operators.sessions import SESSION_GAP_SECONDS, sessionize
 from payscope.session import job_root
 from payscope.streaming.jobs import distinct_stream, payment_glob, payment_stream
 
-SNAPSHOT_EVERY = 16
-"""Batches between full copies of the current sessions."""
-
-SESSION_COLUMNS = ["customer_id", "session_start", "session_end", "attempts", "successful", "amount"]
-KEY = ["customer_id", "session_start"]
-
-POINTS_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("transaction_date", T.TimestampNTZType()),
-        T.StructField("_attempts", T.LongType()),
-        T.StructField("_ok", T.LongType()),
-        T.StructField("_amount", T.LongType()),
-        T.StructField("_batch", T.LongType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-
-CHANGES_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("session_start", T.TimestampNTZType()),
-        T.StructField("session_end", T.TimestampNTZType()),
-        T.StructField("attempts", T.LongType()),
-        T.StructField("successful", T.LongType()),
-        T.StructField("amount", T.LongType()),
-        T.StructField("_deleted", T.BooleanType()),
-        T.StructField("_batch", T.LongType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-
-MARKS_SCHEMA = T.StructType([T.StructField("batch", T.LongType())])
-
-
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:012d}"
+ATTEMPTS = "customer_id long, transaction_date timestamp_ntz, message_id int, final_price long"
+"""What a session needs of an attempt."""
 
 
-def _read_batches(
-    spark: SparkSession, root: str, schema: T.StructType, after: int | None = None, before: int | None = None
-) -> DataFrame:
-    """Rows of the batch folders under ``root`` numbered above ``after`` and below ``before``.
+def keep_attempts(stream: DataFrame, root: str) -> None:
+    """Append every new distinct attempt of a known customer that ``stream`` has available, then stop.
 
-    ``batch`` is the folder's partition value, so the bounds prune folders
-    before any file is opened. No folder yet means no rows.
+    After a restart Spark goes on where it stopped, and its file sink makes
+    sure that readers see each attempt once.
     """
-    try:
-        rows = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch=*")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    if after is not None:
-        rows = rows.where(F.col("batch") > after)
-    if before is not None:
-        rows = rows.where(F.col("batch") < before)
-    return rows.select(*schema.names)
-
-
-def _newest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Number of the newest complete snapshot below ``before`` (one small row per snapshot)."""
-    marks = _read_batches(spark, f"{root}/marks", MARKS_SCHEMA, before=before)
-    return marks.agg(F.max("batch")).first()[0]
-
-
-def _latest(changes: DataFrame) -> DataFrame:
-    """Newest change per session key that is not a deletion."""
-    value_cols = [c for c in CHANGES_SCHEMA.names if c not in (*KEY, "_batch", "batch")]
-    latest = changes.groupBy(*KEY).agg(F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_v"))
-    return latest.select(*KEY, "_v.*").where(~F.col("_deleted")).drop("_deleted")
-
-
-def session_changes(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
-    """Rows that decide the sessions in effect before batch ``before_batch`` (after all batches if ``None``).
-
-    The newest complete snapshot below that batch, plus the change folders
-    written after it.
-    """
-    snap = _newest_snapshot(spark, root, before_batch)
-    changes = _read_batches(spark, f"{root}/changes", CHANGES_SCHEMA, after=snap, before=before_batch)
-    if snap is None:
-        return changes
-    copy = _read_batches(spark, f"{root}/snapshots", CHANGES_SCHEMA, after=snap - 1, before=snap + 1)
-    return copy.unionByName(changes)
-
-
-def current_sessions(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
-    """Sessions in effect after all batches (or after those before ``before_batch``)."""
-    return _latest(session_changes(spark, root, before_batch))
-
-
-def apply_batch(
-    batch: DataFrame,
-    batch_id: int,
-    root: str,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    snapshot_every: int = SNAPSHOT_EVERY,
-) -> None:
-    """Fold one micro-batch of distinct attempts (customer known) into the session tables under ``root``."""
-    spark = batch.sparkSession
-    points_root, changes_root = f"{root}/points", f"{root}/changes"
-    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))
-
-    # The batch is evaluated once, by this write; everything after reads the written points.
-    attempt_points(batch).select(
-        "customer_id",
-        "transaction_date",
-        F.col("_attempts").cast("long").alias("_attempts"),
-        F.col("_ok").cast("long").alias("_ok"),
-        "_amount",
-        F.lit(batch_id).cast("long").alias("_batch"),
-    ).sortWithinPartitions("transaction_date").write.mode("overwrite").parquet(_batch_path(points_root, batch_id))
-    new = _read_batches(spark, points_root, POINTS_SCHEMA, after=batch_id - 1, before=batch_id + 1)
-    spans = materialize(
-        new.groupBy("customer_id").agg(
-            F.min("transaction_date").alias("_lo"),
-            F.max("transaction_date").alias("_hi"),
-            F.max(F.col("transaction_date").isNull()).alias("_timeless"),
-        ),
-        "session-spans",
-    )
-    span_end = spans.agg(F.max("_hi")).first()[0]
-
-    # Only changes of the batch's customers, of sessions starting before the
-    # end of its span plus one gap, can matter; both cuts are on key columns,
-    # so the newest change of every remaining key is still seen.
-    changes = session_changes(spark, root, before_batch=batch_id).where(F.col("session_start").isNotNull())
-    if span_end is not None:
-        changes = changes.where(F.col("session_start") <= F.lit(span_end) + gap)
-    batch_customers = spans.select("customer_id")
-    old = _latest(changes.join(batch_customers, "customer_id", "left_semi"))
-    touched = materialize(
-        old.join(spans.select("customer_id", "_lo", "_hi"), "customer_id")
-        .where((F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap))
-        .select(*KEY, "session_end"),
-        "session-touched",
-    )
-    widened = touched.groupBy("customer_id").agg(
-        F.min("session_start").alias("_tlo"), F.max("session_end").alias("_thi")
-    )
-    regions = materialize(
-        spans.join(widened, "customer_id", "left").select(
-            "customer_id",
-            F.least("_lo", "_tlo").alias("_lo"),
-            F.greatest("_hi", "_thi").alias("_hi"),
-            "_timeless",
-        ),
-        "session-regions",
-    )
-    stats = regions.agg(F.count(F.lit(1)).alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
-    if stats["n"] > 0:
-        stored = _read_batches(spark, points_root, POINTS_SCHEMA, before=batch_id + 1)
-        in_range = F.col("transaction_date").isNull()
-        if stats["lo"] is not None:
-            in_range = in_range | F.col("transaction_date").between(F.lit(stats["lo"]), F.lit(stats["hi"]))
-        in_region = F.col("transaction_date").between(F.col("_lo"), F.col("_hi")) | (
-            F.col("transaction_date").isNull() & F.col("_timeless")
-        )
-        region_points = stored.where(in_range).join(regions, "customer_id").where(in_region)
-        fresh = sessionize_points(
-            region_points.select("customer_id", "transaction_date", "_attempts", "_ok", "_amount"), gap_seconds
-        )
-
-        deleted = touched.select(*KEY).join(fresh.select(*KEY), KEY, "left_anti").select(
-            *KEY,
-            F.lit(None).cast("timestamp_ntz").alias("session_end"),
-            F.lit(None).cast("long").alias("attempts"),
-            F.lit(None).cast("long").alias("successful"),
-            F.lit(None).cast("long").alias("amount"),
-            F.lit(True).alias("_deleted"),
-        )
-        written = fresh.select(*SESSION_COLUMNS, F.lit(False).alias("_deleted")).unionByName(deleted)
-        written.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            _batch_path(changes_root, batch_id)
-        )
-
-    if (batch_id + 1) % snapshot_every == 0:
-        _write_snapshot(spark, root, batch_id)
-
-
-def _write_snapshot(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Write the sessions in effect after ``batch_id`` in full, then mark the copy complete."""
-    rows = session_changes(spark, root, before_batch=batch_id + 1)
-    value_cols = [c for c in CHANGES_SCHEMA.names if c not in (*KEY, "batch")]
-    newest = rows.groupBy(*KEY).agg(F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_v"))
-    live = newest.select(*KEY, "_v.*").where(~F.col("_deleted"))
-    live.select(*[c for c in CHANGES_SCHEMA.names if c != "batch"]).write.mode("overwrite").parquet(
-        _batch_path(f"{root}/snapshots", batch_id)
-    )
-    spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("overwrite").parquet(
-        _batch_path(f"{root}/marks", batch_id)
-    )
-
-
-def maintain_sessions(
-    stream: DataFrame, root: str, gap_seconds: int = SESSION_GAP_SECONDS, snapshot_every: int = SNAPSHOT_EVERY
-) -> None:
-    """Run the session upkeep over everything ``stream`` has available, then stop."""
     rows = distinct_stream(stream).where(F.col("customer_id").isNotNull())
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id, root, gap_seconds, snapshot_every)
-
     query = (
-        rows.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+        rows.select(*[column.split()[0] for column in ATTEMPTS.split(", ")])
+        .writeStream.format("parquet").option("path", f"{root}/attempts")
+        .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
 
-def session_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current sessions kept under ``root``."""
-    return current_sessions(spark, root).select(*SESSION_COLUMNS)
+def session_table(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of all attempts kept under ``root`` so far."""
+    return sessionize(spark.read.schema(ATTEMPTS).parquet(f"{root}/attempts"), gap_seconds).select(
+        "customer_id", "session_start", "session_end", "attempts", "successful", "amount"
+    )
 
 
 def payment_sessions_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep payment sessions current from the payment files of ``data_dir``; return the current table."""
+    """Take in the new payment files of ``data_dir`` and return the sessions of all attempts."""
     root = job_root(spark, data_dir, "streams/payment_sessions")
-    maintain_sessions(payment_stream(spark, payment_glob(data_dir)), root)
+    keep_attempts(payment_stream(spark, payment_glob(data_dir)), root)
     return session_table(spark, root)

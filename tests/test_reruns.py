@@ -55,11 +55,11 @@ def test_streams_go_on_where_an_earlier_session_stopped(spark, folder):
     context = spark.sparkContext
     configured = os.path.dirname(context.getCheckpointDir().removeprefix("file:"))
     streams.customer_metrics_stream_job(spark, folder)
-    changes, _ = streams._stream_dirs(spark, folder, "customer_metrics")
-    batches = sorted(os.listdir(changes.removeprefix("file:")))
+    kept = streams._checkpoint(spark, folder, "customer_metrics")
+    batches = sorted(os.listdir(kept.removeprefix("file:") + "/commits"))
     context.setCheckpointDir(configured)  # as a new session does, under a new name of its own
     assert streams.customer_metrics_stream_job(spark, folder).count() == 2
-    assert sorted(os.listdir(changes.removeprefix("file:"))) == batches
+    assert sorted(os.listdir(kept.removeprefix("file:") + "/commits")) == batches
 
 
 def test_new_payments_give_new_segments_in_the_same_session(spark, folder):
@@ -69,6 +69,17 @@ def test_new_payments_give_new_segments_in_the_same_session(spark, folder):
     assert segment_table.segment_table(spark, url).count() == 3
 
 
+def test_a_new_session_takes_a_saved_table_that_is_current(spark, folder, monkeypatch):
+    first = sorted(segment_table.segment_table(spark, folder).collect())
+    built = []
+    monkeypatch.setattr(segment_table, "_MEMO", {})  # as a new session starts
+    build = segment_table.build_segment_table
+    monkeypatch.setattr(segment_table, "build_segment_table", lambda *a: built.append(a) or build(*a))
+    assert sorted(segment_table.segment_table(spark, folder).collect()) == first and not built
+    write(spark, f"{folder}/payment_history_18.parquet", [payment(9, 9)])
+    assert segment_table.segment_table(spark, folder).count() == len(first) + 1 and len(built) == 1
+
+
 def test_an_emptied_segment_leaves_no_members_behind(spark, tmp_path):
     root, schema = str(tmp_path / "members"), "customer_id long, segment string, rfm_score string, monetary long"
     segment_reports.export_segment_members(spark.createDataFrame([(1, "A", "111", 5), (2, "B", "222", 5)], schema), root, "2018-12-31")

@@ -7,12 +7,11 @@ import random
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from payscope.plans.overview import PAYMENT_SESSIONS_SQL, payment_sessions
 from payscope.sources.schemas import PAYMENTS_SCHEMA
 from payscope.streaming.jobs import payment_stream
-from payscope.streaming.sessions import maintain_sessions, session_table
+from payscope.streaming.sessions import keep_attempts, session_table
 
 ARROW_SCHEMA = pa.schema(
     [
@@ -66,14 +65,14 @@ def _write(folder, index, rows):
     os.utime(path, (stamp, stamp))
 
 
-def _run_files(spark, tmp_path, files, snapshot_every=16):
+def _run_files(spark, tmp_path, files):
     inbox, root = str(tmp_path / "inbox"), str(tmp_path / "sessions")
     os.makedirs(inbox)
     seen = []
     for i, rows in enumerate(files):
         _write(inbox, i, rows)
         seen.extend(rows)
-        maintain_sessions(payment_stream(spark, os.path.join(inbox, "*.parquet")), root, snapshot_every=snapshot_every)
+        keep_attempts(payment_stream(spark, os.path.join(inbox, "*.parquet")), root)
         got = sorted((tuple(r) for r in session_table(spark, root).collect()), key=repr)
         assert got == _brute(seen), f"after file {i}"
 
@@ -112,9 +111,8 @@ def _arrow(rows):
     return pa.table([pa.array(c, f.type) for c, f in zip(cols, ARROW_SCHEMA)], schema=ARROW_SCHEMA)
 
 
-@pytest.mark.parametrize("snapshot_every", [16, 1, 2])
-def test_late_rows_merge_and_move_sessions(spark, tmp_path, snapshot_every):
-    _run_files(spark, tmp_path, _late_files(), snapshot_every)
+def test_late_rows_merge_and_move_sessions(spark, tmp_path):
+    _run_files(spark, tmp_path, _late_files())
 
 
 def test_batch_query_and_reference_sql_agree(spark):
@@ -140,4 +138,4 @@ def test_random_arrival_order(spark, tmp_path):
             rows.append((cust, 1000 * cust + i, 10, t, rng.choice([100, None]), rng.choice([1, 2, None]), "0", 1))
     rows += rng.sample(rows, 10)
     rng.shuffle(rows)
-    _run_files(spark, tmp_path, [rows[i::4] for i in range(4)], snapshot_every=3)
+    _run_files(spark, tmp_path, [rows[i::4] for i in range(4)])
