@@ -190,9 +190,14 @@ def quality(documents: DataFrame, vocabulary: bytes, min_words: int = 20, max_re
 
 
 def keep_good(documents: DataFrame, vocabulary: bytes) -> DataFrame:
-    """``documents`` without those that :func:`quality` rejects."""
-    kept = quality(documents, vocabulary).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    """``documents`` without those that :func:`quality` rejects.
+
+    Each row is judged by its own text, so rows without a ``doc_id``, or with the
+    same one, are treated as any other.
+    """
+    judged_by = F.xxhash64(*[c for c in ("doc_id", "text", "lang") if c in documents.columns])
+    kept = quality(documents.withColumn("doc_id", judged_by), vocabulary).where("kept").select(F.col("doc_id").alias("_judged"))
+    return documents.join(kept, judged_by == kept["_judged"], "left_semi")
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

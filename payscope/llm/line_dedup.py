@@ -85,17 +85,15 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 20, min_docs: int
     order. A null text counts as one empty line and becomes an empty text. Rows
     without a ``doc_id`` keep all lines and count for none. Repeated rows are one
     document; rows that share only the ``doc_id`` are judged by their own lines.
-    Other columns pass through.
+    Other columns pass through, whatever their names; earlier counts are replaced.
     """
-    if {"n_lines", "n_dropped"} & set(documents.columns):
-        documents = documents.drop("n_lines", "n_dropped")
-    maps = keep_bitmaps(documents.select("doc_id", "text"), min_chars, min_docs).select(
-        F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("words").alias("_words")
-    )
-    joined = documents.join(
-        maps, (documents["doc_id"] == F.col("_doc")) & (F.xxhash64(documents["text"]) == F.col("_version")), "left"
-    )
-    lines = split_lines(F.col("text"))
+    documents = documents.drop("n_lines", "n_dropped")
+    maps = keep_bitmaps(documents.select("doc_id", "text"), min_chars, min_docs).withColumnsRenamed({"doc_id": "_doc", "version": "_version", "words": "_words"})
+    # In a struct the caller's columns can't clash with those used here.
+    rows = documents.select(F.struct("*").alias("_row"))
+    own = (F.col("_row.doc_id") == F.col("_doc")) & (F.xxhash64("_row.text") == F.col("_version"))
+    joined = rows.join(maps, own, "left")
+    lines = split_lines(F.col("_row.text"))
     last_word = F.expr("cast((size(_lines) - 1) div 64 as int)")
     bitmap = F.transform(
         F.sequence(F.lit(0), last_word), lambda w: F.coalesce(F.element_at("_words", w), F.lit(ALL_KEPT).cast("long"))
@@ -107,7 +105,7 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 20, min_docs: int
     out = joined.withColumn("_lines", lines).withColumn("_bitmap", F.when(F.col("_words").isNotNull(), bitmap))
     out = out.withColumn("_kept", F.when(F.col("_words").isNull(), F.col("_lines")).otherwise(kept))
     return out.select(
-        *[F.array_join("_kept", "\n").alias(c) if c == "text" else F.col(c) for c in documents.columns],
+        *[F.array_join("_kept", "\n").alias(c) if c == "text" else F.col("_row").getField(c).alias(c) for c in documents.columns],
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"),
     )

@@ -101,9 +101,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = MAX_
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with one of each group of near copies, the one with the smallest ``doc_id``."""
+    """``documents`` with one of each group of near copies, the one with the smallest ``doc_id``. Rows without an id all stay."""
     first = near_duplicates(documents, shingle, max_bits).where("doc_id = component_id").select("doc_id")
-    return documents.join(first, "doc_id", "left_semi").select(documents.columns)
+    return documents.join(first, "doc_id", "left_semi").select(documents.columns).union(documents.where("doc_id is null"))
 
 
 def simhash_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

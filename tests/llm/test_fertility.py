@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from payscope.llm.fertility import measure, quality, quality_job, repeated_words, script_of
+from payscope.llm.fertility import keep_good, measure, quality, quality_job, repeated_words, script_of
 from payscope.llm.tokenizer import encode, encoding, read_vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,6 +104,15 @@ def test_a_much_copied_text_does_not_narrow_the_bands(spark, vocabulary):
         assert kept(various + more) >= alone | {i for i, *_ in more}
 
 
+def test_rows_without_an_id_are_kept_by_their_own_text(spark, vocabulary):
+    rng = random.Random(3)
+    words = "river house garden letter winter market road teacher window story village morning paint bridge stone cloud".split()
+    rows = [(i if i % 10 else None, " ".join(rng.choice(words) for _ in range(200)), "en") for i in range(200)]
+    rows += [(None, "too short", "en"), (7, "too short", "en"), (None, None, None)]
+    got = [r.text for r in keep_good(spark.createDataFrame(rows, SCHEMA), vocabulary).where("doc_id is null").collect()]
+    assert len(got) > 15 and set(got) <= {text for _, text, _ in rows[:200]}
+
+
 def test_empty_table_and_clashing_columns(spark, vocabulary):
     empty = spark.createDataFrame([], "doc_id long, text string, kept string, size int")
     assert quality(empty, vocabulary).count() == 0

@@ -76,3 +76,12 @@ def test_job_digests_what_stays(spark, data_root):
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
     want = {d: (n, k, hashlib.sha256(t.encode()).hexdigest()) for d, (n, k, t) in expected(rows).items()}
     assert {r.doc_id: tuple(r)[1:] for r in line_dedup_job(spark, folder).collect()} == want
+
+
+def test_other_columns_keep_their_values_whatever_their_names(spark):
+    names = ["_words", "_lines", "_kept", "_row", "_doc", "version", "a.b"]
+    line = "a line that three documents share"
+    df = spark.createDataFrame([(i, f"{line}\nown {i}", *names) for i in range(3)], ["doc_id", "text", *names])
+    got = {r.doc_id: r for r in drop_repeated_lines(df).collect()}
+    assert [got[i].text for i in range(3)] == ["own 0", "own 1", f"{line}\nown 2"]
+    assert all(tuple(r)[2:9] == tuple(names) for r in got.values())

@@ -4,7 +4,7 @@ import random
 
 import xxhash
 from payscope.llm.components import connected_components
-from payscope.llm.simhash import close_pairs, fingerprint, near_duplicates
+from payscope.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicates
 
 
 def plain_fingerprint(text, n=3):
@@ -86,3 +86,8 @@ def test_empty_table_and_clashing_columns(spark):
     assert near_duplicates(df).count() == 0
     one = spark.createDataFrame([(None, "x y z", "c", 1), (4, "x y z", "c", 1)], df.schema)
     assert [r.component_id for r in near_duplicates(one).collect()] == [4]
+
+
+def test_rows_without_an_id_all_stay(spark):
+    df = spark.createDataFrame([(None, "x y z"), (None, "x y z"), (4, "x y z"), (5, "x y z")], "doc_id long, text string")
+    assert sorted(r.doc_id or 0 for r in drop_near_duplicates(df).collect()) == [0, 0, 4]
