@@ -144,10 +144,13 @@ def fit(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Mode
     """A model from ``labelled`` rows (``doc_id``, ``text``, ``lang``), at most ``docs_per_language`` of each.
 
     The rows are chosen by a hash of their id, so the same table gives the same
-    model. Tasks count the subwords; the session's process gets only counts.
+    model. Rows without a label or an id take no part. An id counts once for each
+    language it has, with its smallest text. Tasks count the subwords; the
+    session's process gets only counts.
     """
     draw = F.xxhash64("doc_id")
-    known = labelled.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    usable = labelled.where("lang is not null and doc_id is not null")
+    known = usable.select("doc_id", "lang").distinct()
     sizes = materialize(known.groupBy("lang").agg(F.count("*").alias("docs")), "language-sizes")
     # The lowest hashes are chosen. Leaving out the clearly higher ones first keeps a frequent language from filling one task.
     low = draw / 2.0**64 + 0.5 < (2 * docs_per_language + 50) / F.col("docs")
@@ -167,8 +170,9 @@ def fit(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Mode
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "lang", "buckets", "shares"])
 
     types = [pa.int64(), pa.string(), pa.binary(), pa.binary()]
-    texts = labelled.select(F.col("doc_id").cast("long"), "text", "lang").join(chosen.select("doc_id"), "doc_id", "left_semi")
-    sample = texts.mapInArrow(batches, "doc_id long, lang string, buckets binary, shares binary").toPandas().sort_values("doc_id")
+    sampled = usable.join(chosen.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi")
+    texts = sampled.groupBy(F.col("doc_id").cast("long"), "lang").agg(F.min("text").alias("text")).select("doc_id", "text", "lang")
+    sample = texts.mapInArrow(batches, "doc_id long, lang string, buckets binary, shares binary").toPandas().sort_values(["doc_id", "lang"])
     counts = [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32)) for b, s in zip(sample.buckets, sample.shares)]
     return train(counts, sample.lang.tolist())
 

@@ -8,7 +8,9 @@ that completes them lies within the same stretch of text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope.operators.sizing import materialize
@@ -39,6 +41,14 @@ MIN_VALUE = 6
 SCOPE = 200
 """Characters between two parts that belong together, at most."""
 
+BLOCK = 512
+"""Matches whose spans are gathered at a time. Each step copies what is gathered so far, so one pass over all would slow down with each match."""
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
 
 def spans(text: Column, kind: str, pattern: str) -> Column:
     """All matches of ``pattern`` in code points: an array of ``start``, ``rank`` of the kind, ``end``.
@@ -47,29 +57,51 @@ def spans(text: Column, kind: str, pattern: str) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     before = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    step = F.zip_with(found, before, lambda f, b: F.struct(f.alias("found"), b.alias("before")))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,end:int>>").alias("spans"))
+    steps = F.zip_with(found, before, lambda f, b: F.struct(f.alias("found"), b.alias("before")))
+    none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
+    state = lambda at, spans: F.struct(at.alias("at"), spans.alias("spans"))
 
     def add(done: Column, x: Column) -> Column:
         start = done["at"] + F.char_length(x["before"])
         end = start + F.char_length(x["found"])
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
         counted = F.char_length(F.regexp_extract(x["found"], pattern, 2)) >= MIN_VALUE if kind == "assign" else F.lit(True)
-        return F.struct(end.alias("at"), F.when(counted, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+        return state(end, F.when(counted, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]))
+
+    def gather(steps: Column) -> Column:
+        def add_block(done: Column, first: Column) -> Column:
+            block = F.aggregate(F.slice(steps, first, BLOCK), state(done["at"], none), add)
+            return bound(block, lambda b: state(b["at"], F.concat(done["spans"], b["spans"])))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK)), state(F.lit(0), none), add_block, lambda done: done["spans"])
 
-    return F.when(F.size(found) > 0, F.aggregate(step, nothing, add, lambda done: done["spans"])).otherwise(nothing["spans"])
+    return F.when(F.size(found) > 0, bound(steps, gather)).otherwise(none)
 
 
 def scan(documents: DataFrame) -> DataFrame:
-    """``row``, ``doc_id``, and the ``strong`` and ``weak`` spans of each text, the weak ones clear of the strong."""
+    """``row``, ``doc_id``, and the ``strong`` and ``weak`` spans of each text."""
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = texts.select(
+    return texts.select(
         F.monotonically_increasing_id().alias("row"), "doc_id",
         F.sort_array(F.concat(*[spans(F.col("text"), k, p) for k, p in STRONG.items()])).alias("strong"),
         F.concat(*[spans(F.col("text"), k, p) for k, p in WEAK.items()]).alias("weak"),
     )
-    apart = lambda w: ~F.exists("strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
-    return found.withColumn("weak", F.filter("weak", apart))
+
+
+def clear_parts(scanned: DataFrame) -> DataFrame:
+    """``row``, ``start``, ``rank`` and ``end`` of all spans in texts that have weak ones, without weak spans that overlap a strong one.
+
+    By start, a span overlaps an earlier one that ends after its start, and a later one that starts before its end.
+    """
+    parts = scanned.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("span")).select("row", "span.*")
+    strong = F.col("rank") < len(STRONG)
+    by_row = Window.partitionBy("row")
+    earlier = by_row.orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    later = by_row.orderBy(F.desc("start"), F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
+    overlaps = (F.max(F.when(strong, F.col("end"))).over(earlier) > F.col("start")) | (
+        F.min(F.when(strong, F.col("start"))).over(later) < F.col("end")
+    )
+    return parts.withColumn("overlaps", F.coalesce(overlaps, F.lit(False))).where(strong | ~F.col("overlaps")).drop("overlaps")
 
 
 def linked_parts(scanned: DataFrame, scope: int) -> DataFrame:
@@ -80,11 +112,11 @@ def linked_parts(scanned: DataFrame, scope: int) -> DataFrame:
     both neighbouring ones, and the distance decides. Each weak span comes out
     once, whatever it matches.
     """
-    part = lambda spans: scanned.select("row", F.explode(spans).alias("span")).select("row", "span.*")
-    weak = part("weak").withColumn("stretch", F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))))
+    parts = clear_parts(scanned)
+    weak = parts.where(F.col("rank") >= len(STRONG)).withColumn("stretch", F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))))
     serves = F.create_map(*[x for k, v in COMPLETES.items() for x in (F.lit(KINDS.index(k)), F.array(*[F.lit(KINDS.index(w)) for w in v]))])
     near = F.sequence(F.floor(F.col("start") / scope) - 1, F.floor(F.col("end") / scope) + 1)
-    others = part(F.concat("strong", "weak")).select(
+    others = parts.select(
         F.col("row").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"), F.explode(serves[F.col("rank")]).alias("k"), near.alias("near")
     ).withColumn("t", F.explode("near"))
     together = (

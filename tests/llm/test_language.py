@@ -33,6 +33,14 @@ def test_texts_without_letters_and_unlabelled_rows(spark):
     assert predict(df.limit(0), model).count() == 0
 
 
+def test_a_repeated_id_is_learned_from_once_per_language(spark):
+    rows = [(i, f"the cat and the dog number {i}", "en") for i in range(20)] + [(100 + i, f"der hund nummer {i}", "de") for i in range(20)]
+    copies = [(7, "the cat and the dog", None), (7, None, "en"), *[(7, "the cat and the dog number 7", "en")] * 500]
+    once, often = fit(spark.createDataFrame(rows, SCHEMA)), fit(spark.createDataFrame(rows + copies, SCHEMA))
+    assert often.languages == once.languages == ("de", "en")
+    assert np.array_equal(often.scores, once.scores)
+
+
 def test_long_texts_are_counted_whole():
     text = "abcdefghij klm é " * 130_000
     assert subword_counts(text).sum() == sum(len(text.encode()) - run + 1 for run in RUNS)

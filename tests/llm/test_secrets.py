@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from payscope.llm.secrets import KINDS, find_secrets, secrets_job, written
 from pyspark.sql import functions as F
@@ -67,6 +68,22 @@ def test_long_parts_are_linked_at_either_end(spark):
     assert linked(spark, f"{key * 30} {user}", f"{user} {key * 30}") == [["identifier", "secret"]] * 2
 
 
+def test_a_text_with_very_many_matches(spark):
+    """Positions stay right beyond one block of matches, and no step takes time by the square of their number."""
+    digest = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(15_000)]
+    text = "".join(f"{d} http://a.b/{d[:5]}\n" for d in digest)
+    started = time.monotonic()
+    (got,) = find_secrets(spark.createDataFrame([(1, text)], SCHEMA)).collect()
+    assert time.monotonic() - started < 40
+    assert [(s.start, s.end) for s in got.strong] == [(i * 82, i * 82 + 64) for i in range(15_000)]
+    assert sorted((s.start, s.end) for s in got.linked) == [(i * 82 + 65, i * 82 + 81) for i in range(15_000)]
+
+
+def test_weak_parts_inside_strong_ones_do_not_count(spark):
+    key = "qL9" + "xT7bR2mK" * 4
+    assert linked(spark, f"user: bob42 token={key}", f"http://a.b/{'0a' * 16} {key}", f"{key} login: {'0a' * 16}") == [["identifier"], [], []]
+
+
 def test_repeated_rows_nulls_and_an_empty_table(spark):
     text = "login: alice9 " + "aB3" * 12
     df = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None)], SCHEMA).withColumn("row", F.lit("x"))
