@@ -167,6 +167,13 @@ LOST_BAD_CUSTOMER_REPORTS: list[Report] = [
 RUN_SCHEMA = "segment STRING, report STRING, path STRING, rows BIGINT"
 
 
+def report_input(own: DataFrame, lookups: dict[str, DataFrame], slice_args: SliceArgs) -> DataFrame:
+    """One segment's payments with the outcome and the lookups that a report asks for, products unless it declines them."""
+    wanted = {"products": True, **slice_args}
+    outcome = wanted.pop("outcome", "success")
+    return enrich_payments(own, outcome=outcome, **{k: lookups[k] for k, v in wanted.items() if v})
+
+
 def run_segment_reports(
     spark: SparkSession,
     data_dir: str,
@@ -185,9 +192,7 @@ def run_segment_reports(
     # The payments are read once; every report then reads this segment's rows only.
     own = materialize(segment_payments(stack_periods(*t.periods), segments, segment), "segment-payments")
     for name, report, slice_args in reports:
-        wanted = {"products": True, **slice_args}
-        outcome = wanted.pop("outcome", "success")
-        rows = enrich_payments(own, outcome=outcome, **{k: lookups[k] for k, v in wanted.items() if v})
+        rows = report_input(own, lookups, slice_args)
         path = f"{out_root.rstrip('/')}/as_of={as_of}/{name}"
         report(rows).write.mode("overwrite").parquet(path)
         summary.append((segment, name, path, spark.read.parquet(path).count()))
