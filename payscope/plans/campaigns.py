@@ -64,7 +64,8 @@ def product_offers(successful: DataFrame, products: DataFrame, offers: int = OFF
 
     What suits a customer depends only on the set of sub-categories bought, so
     offers are worked out once per distinct set. Sets, and the pairs within one,
-    are bounded by the catalog, however many customers share them.
+    are bounded by the catalog, however many customers share them. The offers are
+    written out first: Spark then splits the customers of a common set over tasks.
     """
     label = F.lower(F.trim("sub_category")).alias("label")
     bought = join_products(successful.where("customer_id is not null").select("customer_id", "product_id").distinct(), products)
@@ -85,7 +86,7 @@ def product_offers(successful: DataFrame, products: DataFrame, offers: int = OFF
         F.min(F.struct((-F.col("confidence")).alias("less"), "because_of")).alias("best")
     )
     order = Window.partitionBy("basket").orderBy("best.less", "sub_category")
-    chosen = best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= offers)
+    chosen = materialize(best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= offers), "offers")
     return baskets.join(chosen, "basket").select(
         "customer_id", "position", "sub_category", "best.because_of", (-F.col("best.less")).alias("confidence")
     )

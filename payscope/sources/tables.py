@@ -8,12 +8,18 @@ A data folder holds one Parquet dataset per table:
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from payscope.sources.schemas import (
     MESSAGES_SCHEMA,
@@ -75,13 +81,41 @@ def check_every_file(df: DataFrame, schema: T.StructType) -> None:
     """Fail if any file behind ``df`` lacks a declared column or has it with another type.
 
     Spark takes a table's schema from some of its files and reads a column that
-    others lack as NULL. This reads the footer of each file, several at a time.
+    others lack as NULL. Here tasks read the footer of each file, and only the
+    first misfit comes back. Files in a store that pyarrow does not know are
+    opened by Spark instead, several at a time.
     """
-    def check(path: str) -> None:
-        check_schema(df.sparkSession.read.parquet(path).schema, schema, path)
-
-    with ThreadPoolExecutor(16) as pool:
-        list(pool.map(check, df.inputFiles()))
+    files = [re.sub("^s3[an]:", "s3:", path) for path in df.inputFiles()]
+    try:
+        for path in files[:1]:
+            FileSystem.from_uri(path)
+    except pa.ArrowInvalid:
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(lambda path: check_schema(df.sparkSession.read.parquet(path).schema, schema, path), df.inputFiles()))
+        return
+
+    def misfits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [footer_misfit(path, schema) for path in batch["path"].to_pylist()]
+            yield pa.record_batch([pa.array(found, pa.string())], names=["misfit"])
+
+    paths = df.sparkSession.createDataFrame([(path,) for path in files], "path string")
+    misfit = paths.mapInArrow(misfits, "misfit string").agg(F.min("misfit")).first()[0]
+    if misfit:
+        raise ValueError(misfit)
+
+
+def footer_misfit(path: str, schema: T.StructType) -> str | None:
+    """What :func:`check_schema` finds wrong with one Parquet file, from its footer alone."""
+    store, name = FileSystem.from_uri(path)
+    with store.open_input_file(name) as file:
+        found = [f for f in pq.read_schema(file) if f.name in schema.names]
+    kinds = [f.type.value_type if pa.types.is_dictionary(f.type) else f.type for f in found]
+    actual = T.StructType([T.StructField(f.name, from_arrow_type(kind, prefer_timestamp_ntz=True)) for f, kind in zip(found, kinds)])
+    try:
+        check_schema(actual, schema, path)
+    except ValueError as misfit:
+        return str(misfit)
 
 
 def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from payscope.operators import cohorts
 from payscope.operators.payments import segment_payments
-from payscope.plans import cohort_reports, pipelines, promotions, purchases, segment_reports, segment_table
+from payscope.plans import campaigns, cohort_reports, pipelines, promotions, purchases, segment_reports, segment_table
 from payscope.plans.segment_slices import segment_slice
 from payscope.plans.segment_table import BEST
 from payscope.sources.schemas import METHODS_SCHEMA, PAYMENTS_SCHEMA, PRODUCTS_SCHEMA
+from payscope.sources.tables import check_every_file
 from payscope.streaming import jobs as streams
 
 DAY = datetime(2018, 6, 1)
@@ -102,6 +103,17 @@ def test_ingest_fails_if_one_file_lacks_a_column(spark, folder):
         pipelines.ingest_payment_history_job(spark, folder)
 
 
+def test_ingest_fails_if_one_file_has_another_type(spark, tmp_path):
+    path = str(tmp_path / "with a space")
+    write(spark, path, [payment(1, 1), payment(2, 2)])
+    table = spark.read.schema(PAYMENTS_SCHEMA).parquet(path)
+    check_every_file(table, PAYMENTS_SCHEMA)
+    other = spark.createDataFrame([payment(7, 7)], PAYMENTS_SCHEMA).withColumn("payment_id", F.col("payment_id").cast("long"))
+    other.write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="payment_id is bigint, expected int"):
+        check_every_file(spark.read.schema(PAYMENTS_SCHEMA).parquet(path), PAYMENTS_SCHEMA)
+
+
 @pytest.mark.parametrize("job, reports, segment", [
     (pipelines.best_customers_report_run_job, pipelines.BEST_CUSTOMER_REPORTS, BEST),
     (pipelines.lost_bad_customers_report_run_job, pipelines.LOST_BAD_CUSTOMER_REPORTS, segment_table.LOST_BAD),
@@ -122,8 +134,29 @@ PER_CUSTOMER = [
 ]
 
 
+@pytest.fixture
+def small_partitions(spark):
+    """No broadcasts, and partitions so small that a busy key of a test outgrows them."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def is_split(out):
+    out.collect()
+    return "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("report", PER_CUSTOMER, ids=lambda r: r.__name__)
-def test_a_busy_customer_is_split_over_tasks(spark, report):
+def test_a_busy_customer_is_split_over_tasks(spark, small_partitions, report):
     """Without a broadcast, adaptive execution splits the customer who makes nearly all payments, also before a report by customer."""
     # Hashes, so that compression doesn't hide how much the customer has.
     hot = spark.range(0, 400_000, 1, 32).withColumn("h", F.abs(F.xxhash64("id") % 10**9)).selectExpr(
@@ -131,18 +164,16 @@ def test_a_busy_customer_is_split_over_tasks(spark, report):
         "if(h % 2 = 0, 'Online', 'Offline') as online_offline", "timestamp_ntz'2018-01-01' + make_interval(0, 0, 0, 0, 0, 0, h % 30000000) as transaction_date",
     )
     segments = spark.range(0, 400_000).selectExpr("id as customer_id", "'A' as segment")
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    before = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        out = report(segment_payments(hot, segments, "A"))
-        out.collect()
-        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert is_split(report(segment_payments(hot, segments, "A")))
+
+
+def test_customers_who_bought_the_same_are_split_over_tasks(spark, small_partitions):
+    """Nearly all buy products 0 and 1 only, and are offered what the others bought."""
+    products = spark.range(40).selectExpr(
+        "id as product_number", "'Payment' as product_group", "'Billing' as category", "concat('Kind ', id) as sub_category", "'Online' as online_offline"
+    )
+    customers = spark.range(0, 200_000, 1, 8).selectExpr("id", "xxhash64(id) as customer_id")
+    bought = customers.selectExpr("customer_id", "explode(if(id % 100 = 0, array(0L, 1L, 2 + id div 100 % 38), array(0L, 1L))) as product_id")
+    offers = campaigns.product_offers(bought, products)
+    assert is_split(offers)
+    assert offers.select("customer_id").distinct().count() == 200_000
