@@ -26,8 +26,8 @@ SIMILARITY = 0.8
 RADIUS = 15
 """Bits in which a passage and an item may differ to be compared."""
 
-PART_BYTES = 32_000_000
-"""Benchmark text searched for in one pass over the documents, about."""
+PART_BYTES = 8_000_000
+"""Benchmark text searched for in one pass over the documents, about. Prepared, it takes some 60 times its size in each task."""
 
 PUNCTUATION = string.punctuation.encode()
 BLOCK = 4096
