@@ -82,14 +82,14 @@ def check_every_file(df: DataFrame, schema: T.StructType) -> None:
 
     Spark takes a table's schema from some of its files and reads a column that
     others lack as NULL. Here tasks read the footer of each file, and only the
-    first misfit comes back. Files in a store that pyarrow does not know are
+    first misfit comes back. Files in a store that pyarrow cannot reach are
     opened by Spark instead, several at a time.
     """
     files = [re.sub("^s3[an]:", "s3:", path) for path in df.inputFiles()]
     try:
         for path in files[:1]:
             FileSystem.from_uri(path)
-    except pa.ArrowInvalid:
+    except (pa.ArrowInvalid, OSError):
         with ThreadPoolExecutor(16) as pool:
             list(pool.map(lambda path: check_schema(df.sparkSession.read.parquet(path).schema, schema, path), df.inputFiles()))
         return
