@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -91,7 +92,7 @@ def check_every_file(df: DataFrame, schema: T.StructType) -> None:
             FileSystem.from_uri(path)
     except (pa.ArrowInvalid, OSError):
         with ThreadPoolExecutor(16) as pool:
-            list(pool.map(lambda path: check_schema(df.sparkSession.read.parquet(path).schema, schema, path), df.inputFiles()))
+            list(pool.map(lambda path: check_schema(df.sparkSession.read.parquet(path).schema, schema, path), map(unquote, df.inputFiles())))
         return
 
     def misfits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

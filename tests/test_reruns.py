@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from payscope.operators.payments import segment_payments
 from payscope.plans import campaigns, cohort_reports, pipelines, promotions, purchases, segment_reports, segment_table
 from payscope.plans.segment_slices import segment_slice
 from payscope.plans.segment_table import BEST
+from payscope.sources import tables
 from payscope.sources.schemas import METHODS_SCHEMA, PAYMENTS_SCHEMA, PRODUCTS_SCHEMA
 from payscope.sources.tables import check_every_file
 from payscope.streaming import jobs as streams
@@ -103,7 +105,14 @@ def test_ingest_fails_if_one_file_lacks_a_column(spark, folder):
         pipelines.ingest_payment_history_job(spark, folder)
 
 
-def test_ingest_fails_if_one_file_has_another_type(spark, tmp_path):
+@pytest.mark.parametrize("client", [True, False])
+def test_ingest_fails_if_one_file_has_another_type(spark, tmp_path, monkeypatch, client):
+    """Also in a store for which pyarrow has no client."""
+    def no_client(path):
+        raise OSError("Unable to load the client")
+
+    if not client:
+        monkeypatch.setattr(tables, "FileSystem", SimpleNamespace(from_uri=no_client))
     path = str(tmp_path / "with a space")
     write(spark, path, [payment(1, 1), payment(2, 2)])
     table = spark.read.schema(PAYMENTS_SCHEMA).parquet(path)
