@@ -9,6 +9,17 @@ from pyspark.sql import SparkSession
 
 from payscope.operators.sizing import checkpoint_dir
 
+STATE_CONF = {
+    # Streaming state (deduplication fingerprints, per-key aggregates) lives in
+    # RocksDB on local disk with changelog checkpoints, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # All partitions' state in an executor shares one bounded cache.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+"""Where streams keep their state; the streaming jobs apply these themselves."""
+
 RECOMMENDED_CONF = {
     # Timestamps are local wall-clock times without a zone; keep every
     # conversion zone-free.
@@ -16,11 +27,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streaming state (deduplication fingerprints, per-key aggregates) lives in
-    # RocksDB on local disk with changelog checkpoints, not in executor memory.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_CONF,
 }
 
 

@@ -15,10 +15,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from payscope import AS_OF
 from payscope.functions.expressions import is_success
-from payscope.session import job_root
+from payscope.session import STATE_CONF, job_root
 from payscope.sources.schemas import PAYMENT_COLUMNS, PAYMENTS_SCHEMA
 from payscope.sources.tables import PERIOD_TABLES, read_tables
 
@@ -29,15 +30,23 @@ ANY_AGE = "36500d"
 """How late a file may arrive, by its modification time."""
 
 
-def payment_stream(spark: SparkSession, paths: str, files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 10**9
+"""Size of the files that one micro-batch takes in, at most, unless a single file is larger."""
+
+
+def payment_stream(spark: SparkSession, paths: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Payment attempts of the files matching ``paths`` as a stream, read under the declared schema.
 
+    Every micro-batch saves the state of all partitions, so files are taken
+    together up to a size: the number of batches then follows the amount of data,
+    not the number of files.
+
     Files are taken by modification time. One that is much older than those
     already read is read all the same; by default Spark would skip it.
     """
     return (
         spark.readStream.schema(PAYMENTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("maxFileAge", ANY_AGE)
         .parquet(paths)
     )
@@ -95,13 +104,16 @@ def failure_rate_updates(stream: DataFrame, methods: DataFrame) -> DataFrame:
     )
 
 
+def take_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run ``writer`` on everything available with its progress kept under ``checkpoint``, then stop."""
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
 def run_available(updates: DataFrame, checkpoint: str) -> None:
     """Take everything available into the aggregate kept under ``checkpoint``, then stop."""
-    query = (
-        updates.writeStream.outputMode("update").format("noop")
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    take_available(updates.sparkSession, updates.writeStream.outputMode("update").format("noop"), checkpoint)
 
 
 def saved_state(spark: SparkSession, checkpoint: str, keys: str, values: str) -> DataFrame:

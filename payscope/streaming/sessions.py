@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payscope.operators.sessions import SESSION_GAP_SECONDS, sessionize
 from payscope.session import job_root
-from payscope.streaming.jobs import distinct_stream, payment_glob, payment_stream
+from payscope.streaming.jobs import distinct_stream, payment_glob, payment_stream, take_available
 
 ATTEMPTS = "customer_id long, transaction_date timestamp_ntz, message_id int, final_price long"
 """What a session needs of an attempt."""
@@ -26,12 +26,8 @@ def keep_attempts(stream: DataFrame, root: str) -> None:
     sure that readers see each attempt once.
     """
     rows = distinct_stream(stream).where(F.col("customer_id").isNotNull())
-    query = (
-        rows.select(*[column.split()[0] for column in ATTEMPTS.split(", ")])
-        .writeStream.format("parquet").option("path", f"{root}/attempts")
-        .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    attempts = rows.select(*[column.split()[0] for column in ATTEMPTS.split(", ")])
+    take_available(rows.sparkSession, attempts.writeStream.format("parquet").option("path", f"{root}/attempts"), f"{root}/checkpoint")
 
 
 def session_table(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 
 from payscope.plans import segment_table
+from payscope.sources.tables import read_tables
 from payscope.streaming import jobs as streams
 from tests import oracle
 
@@ -22,3 +23,11 @@ def test_hourly_orders_stream_restart(spark, data_root):
     assert first == again
     con = oracle.duck(data_dir)
     assert oracle.duck_rows(con, streams.HOURLY_ORDERS_STREAM_SQL) == first
+
+
+def test_small_files_are_taken_in_together(spark, data_root, tmp_path):
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "payment_history_17.parquet"))
+    source.repartition(12).write.parquet(str(tmp_path / "payments"))
+    methods = read_tables(spark, os.path.join(data_root, "sf0.001")).methods
+    streams.run_available(streams.failure_rate_updates(streams.payment_stream(spark, str(tmp_path / "payments")), methods), str(tmp_path / "state"))
+    assert [name for name in os.listdir(tmp_path / "state" / "commits") if name.isdigit()] == ["0"]
