@@ -31,3 +31,10 @@ def test_small_files_are_taken_in_together(spark, data_root, tmp_path):
     methods = read_tables(spark, os.path.join(data_root, "sf0.001")).methods
     streams.run_available(streams.failure_rate_updates(streams.payment_stream(spark, str(tmp_path / "payments")), methods), str(tmp_path / "state"))
     assert [name for name in os.listdir(tmp_path / "state" / "commits") if name.isdigit()] == ["0"]
+
+
+def test_hourly_orders_take_small_files_in_together(spark, data_root, tmp_path):
+    tables = read_tables(spark, os.path.join(data_root, "sf0.001"))
+    tables.period(2018).repartition(12).write.parquet(str(tmp_path / "payments"))
+    streams.run_available(streams.hourly_orders_updates(streams.payment_stream(spark, str(tmp_path / "payments")), tables.products), str(tmp_path / "state"))
+    assert [name for name in os.listdir(tmp_path / "state" / "commits") if name.isdigit()] == ["0"]
