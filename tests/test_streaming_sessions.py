@@ -139,3 +139,12 @@ def test_random_arrival_order(spark, tmp_path):
     rows += rng.sample(rows, 10)
     rng.shuffle(rows)
     _run_files(spark, tmp_path, [rows[i::4] for i in range(4)])
+
+
+def test_keeping_attempts_needs_no_state(spark, tmp_path):
+    # Made-up attempts, one of them twice.
+    os.makedirs(tmp_path / "inbox")
+    _write(str(tmp_path / "inbox"), 0, _late_files()[0] * 2)
+    keep_attempts(payment_stream(spark, str(tmp_path / "inbox")), str(tmp_path / "sessions"))
+    assert not list((tmp_path / "sessions" / "checkpoint").glob("state/*"))
+    assert sum(r.attempts for r in session_table(spark, str(tmp_path / "sessions")).collect()) == 4
