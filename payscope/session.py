@@ -15,8 +15,11 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # All partitions' state in an executor shares one bounded cache.
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Small write buffers, as an executor has one or two for every partition's state.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
+    "spark.sql.streaming.stateStore.rocksdb.maxWriteBufferNumber": "2",
+    # Counting the rows would look up each key once more when it is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 """Where streams keep their state; the streaming jobs apply these themselves."""
 

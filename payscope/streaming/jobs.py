@@ -66,15 +66,16 @@ def row_fingerprint(cols: Sequence[str] = PAYMENT_COLUMNS) -> list[Column]:
     ]
 
 
-def distinct_stream(stream: DataFrame) -> DataFrame:
-    """Drop whole-row repeats across the whole stream, however late the copy arrives."""
-    return stream.select("*", *row_fingerprint()).dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
+def distinct_stream(stream: DataFrame, columns: Sequence[str] = PAYMENT_COLUMNS) -> DataFrame:
+    """``columns`` of the stream without whole-row repeats, however late the copy arrives."""
+    return stream.select(*columns, *row_fingerprint()).dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
 
 
 def customer_metrics_updates(stream: DataFrame, products: DataFrame) -> DataFrame:
     """Running per-customer latest purchase, order count and spend of distinct successful rows."""
     # Filtered first: rows that never count need no place in the deduplication state.
-    rows = distinct_stream(stream.where(is_success() & F.col("customer_id").isNotNull()))
+    known = stream.where(is_success() & F.col("customer_id").isNotNull())
+    rows = distinct_stream(known, ["customer_id", "order_id", "product_id", "transaction_date", "final_price"])
     cat = products.select(F.col("product_number").alias("product_id"))
     rows = rows.join(cat, "product_id")
     return rows.groupBy("customer_id").agg(

@@ -38,3 +38,12 @@ def test_hourly_orders_take_small_files_in_together(spark, data_root, tmp_path):
     tables.period(2018).repartition(12).write.parquet(str(tmp_path / "payments"))
     streams.run_available(streams.hourly_orders_updates(streams.payment_stream(spark, str(tmp_path / "payments")), tables.products), str(tmp_path / "state"))
     assert [name for name in os.listdir(tmp_path / "state" / "commits") if name.isdigit()] == ["0"]
+
+
+def test_metrics_state_is_kept_on_disk_whatever_the_session_says(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    stream = streams.payment_stream(spark, streams.payment_glob(data_dir))
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", in_memory)
+    streams.run_available(streams.customer_metrics_updates(stream, read_tables(spark, data_dir).products), str(tmp_path / "state"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "state" / "offsets" / "0").read_text()
