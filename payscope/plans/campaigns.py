@@ -66,28 +66,33 @@ def product_offers(successful: DataFrame, products: DataFrame, offers: int = OFF
     offers are worked out once per distinct set. Sets, and the pairs within one,
     are bounded by the catalog, however many customers share them. The offers are
     written out first: Spark then splits the customers of a common set over tasks.
+    There can be nearly as many sets as customers, and their files are far smaller
+    than the sets in memory. So only the rules, which the catalog bounds, are
+    broadcast, and candidates carry a set's number instead of the set.
     """
     label = F.lower(F.trim("sub_category")).alias("label")
     bought = join_products(successful.where("customer_id is not null").select("customer_id", "product_id").distinct(), products)
     baskets = materialize(
         bought.where("sub_category is not null").groupBy("customer_id").agg(F.sort_array(F.collect_set(label)).alias("basket")), "baskets"
     )
-    distinct = materialize(baskets.groupBy("basket").agg(F.count("*").alias("buyers")), "distinct-baskets")
+    counted = baskets.groupBy("basket").agg(F.count("*").alias("buyers"))
+    distinct = materialize(counted.withColumn("set", F.monotonically_increasing_id()), "distinct-baskets")
 
-    each = distinct.select("basket", "buyers", F.explode("basket").alias("because_of"))
+    each = distinct.select("set", "basket", "buyers", F.explode("basket").alias("because_of"))
     together = each.select("because_of", "buyers", F.explode("basket").alias("sub_category"))
     both = together.groupBy("because_of", "sub_category").agg(F.sum("buyers").alias("both"))
     alone = both.where("because_of = sub_category").select("because_of", F.col("both").alias("all"))
     rules = both.where("because_of <> sub_category").join(alone, "because_of").select(
         "because_of", "sub_category", (F.col("both") / F.col("all")).alias("confidence")
     )
-    candidates = each.join(rules, "because_of").where(~F.array_contains("basket", F.col("sub_category")))
-    best = candidates.groupBy("basket", "sub_category").agg(
+    candidates = each.join(F.broadcast(rules), "because_of").where(~F.array_contains("basket", F.col("sub_category")))
+    best = candidates.groupBy("set", "sub_category").agg(
         F.min(F.struct((-F.col("confidence")).alias("less"), "because_of")).alias("best")
     )
-    order = Window.partitionBy("basket").orderBy("best.less", "sub_category")
-    chosen = materialize(best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= offers), "offers")
-    return baskets.join(chosen, "basket").select(
+    order = Window.partitionBy("set").orderBy("best.less", "sub_category")
+    first = best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= offers)
+    chosen = materialize(first.join(distinct.select("set", "basket").hint("merge"), "set").drop("set"), "offers")
+    return baskets.join(chosen.hint("merge"), "basket").select(
         "customer_id", "position", "sub_category", "best.because_of", (-F.col("best.less")).alias("confidence")
     )
 
