@@ -28,6 +28,8 @@ from payscope.functions.expressions import epoch_micros, is_success
 
 SESSION_GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 3600
+PARTS_PER_INPUT_PART = 8
+"""Partitions that attempts are dealt out to, for each one they are read in."""
 NO_TIME_BUCKET = -(2**63)
 """Bucket of attempts without a timestamp; it sorts before every real bucket."""
 
@@ -43,10 +45,11 @@ def sessionize(
     With ``distinct=True`` whole-row repeats are removed first. Rows are
     hash-partitioned once by customer and time bucket; removing repeats, the
     per-timestamp reduction, the in-bucket window and the bucket summary all
-    reuse that partitioning.
+    reuse that partitioning. The number of partitions follows the input's, so
+    that a task needs no more memory when there are more attempts.
     """
     keyed = rows.withColumn("_b", time_bucket(bucket_seconds))
-    keyed = keyed.repartition("customer_id", "_b")
+    keyed = keyed.repartition(PARTS_PER_INPUT_PART * max(rows.rdd.getNumPartitions(), 1), "customer_id", "_b")
     if distinct:
         keyed = keyed.distinct()
     per_ts = keyed.groupBy("customer_id", "_b", "transaction_date").agg(

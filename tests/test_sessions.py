@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from payscope.operators.sessions import sessionize
+from payscope.operators.sessions import PARTS_PER_INPUT_PART, sessionize
 from payscope.sources.schemas import PAYMENTS_SCHEMA
 
 
@@ -60,3 +60,10 @@ def test_sessions_match_brute_force(spark, bucket_seconds):
         .collect()
     )
     assert got == _brute(rows)
+
+
+def test_more_input_is_dealt_out_to_more_tasks(spark, capsys):
+    rows = spark.createDataFrame([], "customer_id long, transaction_date timestamp_ntz, message_id int, final_price long")
+    for parts in (3, 30):
+        sessionize(rows.repartition(parts)).explain()
+        assert f", {parts * PARTS_PER_INPUT_PART})" in capsys.readouterr().out
