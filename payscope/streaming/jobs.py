@@ -26,6 +26,8 @@ from payscope.sources.tables import PERIOD_TABLES, read_tables
 HOUR = "1 hour"
 TEN_MINUTES = "10 minutes"
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 ANY_AGE = "36500d"
 """How late a file may arrive, by its modification time."""
 
@@ -34,6 +36,10 @@ BATCH_BYTES = 10**9
 """Size of the files that one micro-batch takes in, at most, unless a single file is larger."""
 
 
+WINDOW_PARTITIONS = 16
+"""Most partitions for state kept by time window: there are few windows, however many payments fall into them."""
+
+
 def payment_stream(spark: SparkSession, paths: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Payment attempts of the files matching ``paths`` as a stream, read under the declared schema.
 
@@ -112,9 +118,21 @@ def take_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: st
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def run_available(updates: DataFrame, checkpoint: str) -> None:
-    """Take everything available into the aggregate kept under ``checkpoint``, then stop."""
-    take_available(updates.sparkSession, updates.writeStream.outputMode("update").format("noop"), checkpoint)
+def run_available(updates: DataFrame, checkpoint: str, max_partitions: int | None = None) -> None:
+    """Take everything available into the aggregate kept under ``checkpoint``, then stop.
+
+    Every batch opens and saves the state of each partition, and every reader opens
+    it again, however few keys it has. ``max_partitions`` limits their number where
+    keys are few. State that was begun with another number keeps it.
+    """
+    spark = updates.sparkSession
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    if max_partitions:
+        spark.conf.set(SHUFFLE_PARTITIONS, min(max_partitions, int(usual)))
+    try:
+        take_available(spark, updates.writeStream.outputMode("update").format("noop"), checkpoint)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def saved_state(spark: SparkSession, checkpoint: str, keys: str, values: str) -> DataFrame:
@@ -158,14 +176,16 @@ def customer_metrics_stream_job(spark: SparkSession, data_dir: str, as_of: str =
 def hourly_orders_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain successful orders and revenue per event-time hour; return the current table."""
     checkpoint = _checkpoint(spark, data_dir, "hourly_orders")
-    run_available(hourly_orders_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).products), checkpoint)
+    updates = hourly_orders_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).products)
+    run_available(updates, checkpoint, WINDOW_PARTITIONS)
     return saved_state(spark, checkpoint, "window_start: timestamp_ntz", "orders: bigint, revenue: bigint")
 
 
 def failure_rate_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain attempts and failures per ten-minute window and method; return the current table."""
     checkpoint = _checkpoint(spark, data_dir, "failure_rate")
-    run_available(failure_rate_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).methods), checkpoint)
+    updates = failure_rate_updates(payment_stream(spark, payment_glob(data_dir)), read_tables(spark, data_dir).methods)
+    run_available(updates, checkpoint, WINDOW_PARTITIONS)
     state = saved_state(spark, checkpoint, "window_start: timestamp_ntz, name: string", "attempts: bigint, failed: bigint")
     return state.withColumn("failure_rate", (F.col("failed") / F.col("attempts")).cast("double"))
 

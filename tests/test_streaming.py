@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from payscope.plans import segment_table
 from payscope.sources.tables import read_tables
 from payscope.streaming import jobs as streams
@@ -40,6 +42,21 @@ def test_hourly_orders_take_small_files_in_together(spark, data_root, tmp_path):
     assert [name for name in os.listdir(tmp_path / "state" / "commits") if name.isdigit()] == ["0"]
 
 
+@pytest.mark.parametrize("job, name", [(streams.hourly_orders_stream_job, "hourly_orders"), (streams.failure_rate_stream_job, "failure_rate")])
+def test_state_by_time_window_has_few_partitions(spark, data_root, tmp_path, job, name):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    spark.conf.set("payscope.output.dir", str(tmp_path))
+    try:
+        job(spark, os.path.join(data_root, "sf0.001"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+        spark.conf.unset("payscope.output.dir")
+    (state,) = (tmp_path / "streams" / name).glob("*/checkpoint/state/0")
+    assert len([p for p in state.iterdir() if p.name.isdigit()]) == streams.WINDOW_PARTITIONS
+
+
 def test_metrics_state_is_kept_on_disk_whatever_the_session_says(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "sf0.001")
     stream = streams.payment_stream(spark, streams.payment_glob(data_dir))
