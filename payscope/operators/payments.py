@@ -104,8 +104,12 @@ def semi_join_members(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def label_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
-    """Inner-join each row to its customer's segment label (scored customers only), on ids as :func:`semi_join_members`."""
-    labels = segments.select(F.bitwise_not("customer_id").alias("_member"), "segment")
+    """Inner-join each row to its customer's segment label (scored customers only), on ids as :func:`semi_join_members`.
+
+    Tasks hold the labels of their customers and pass the rows by. A sort of both
+    sides would hold all rows of a customer who has a large share of them.
+    """
+    labels = segments.select(F.bitwise_not("customer_id").alias("_member"), "segment").hint("shuffle_hash")
     return rows.join(labels, F.bitwise_not(rows["customer_id"]) == labels["_member"]).drop("_member")
 
 

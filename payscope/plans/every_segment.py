@@ -54,7 +54,8 @@ def report_on_every_segment(tables: PaymentTables, segments: DataFrame, out_root
     spark = tables.spark
     by_segment = scratch_path(spark, "payments-by-segment")
     labelled = label_segments(stack_periods(*tables.periods), segments)
-    labelled.write.partitionBy("segment").parquet(by_segment)
+    # Each task sorts its rows by segment to write them, so rows are dealt out by order, not by customer.
+    labelled.hint("rebalance", "order_id", "transaction_date").write.partitionBy("segment").parquet(by_segment)
     payments = spark.read.schema(labelled.schema).parquet(by_segment)
     lookups = {"products": tables.products, "messages": tables.messages, "methods": tables.methods}
 

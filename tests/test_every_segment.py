@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from payscope.operators.payments import label_segments
 from payscope.plans import every_segment, segment_table
 from payscope.plans.pipelines import BEST_CUSTOMER_REPORTS, LOST_BAD_CUSTOMER_REPORTS
 from payscope.sources.tables import read_tables
@@ -46,3 +47,17 @@ def test_a_rerun_leaves_nothing_of_segments_that_are_gone(spark, data_root, tmp_
     assert {r.segment for r in again.select("segment").distinct().collect()} == {segment_table.BEST}
     assert [f for f in os.listdir(out) if f.startswith("segment=")] == [f"segment={segment_table.BEST}"]
     assert every_segment.report_on_every_segment(tables, two.limit(0), out).count() == 0
+
+
+def test_labelling_does_not_sort_the_payments(spark):
+    # Made-up orders, half of them by one customer.
+    orders = spark.range(100).selectExpr("if(id < 50, 1, id) AS customer_id", "id AS order_id")
+    segments = spark.createDataFrame([(1, "a"), (60, "b")], "customer_id long, segment string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        labelled = label_segments(orders, segments)
+        assert "Sort" not in labelled._jdf.queryExecution().executedPlan().toString()
+        assert {(r.segment, r["count"]) for r in labelled.groupBy("segment").count().collect()} == {("a", 50), ("b", 1)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
