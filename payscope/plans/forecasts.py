@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope import AS_OF
+from payscope.operators.sessions import PARTS_PER_INPUT_PART
 from payscope.operators.sizing import materialize
 from payscope.plans.segment_slices import all_customer_rows
 
@@ -26,28 +27,33 @@ BACKTEST = "2018-10-02"
 
 
 def purchase_days(rows: DataFrame) -> DataFrame:
-    """``customer_id`` and ``day``, once for every day on which a known customer bought."""
+    """``customer_id`` and ``day``, once for every day on which a known customer bought.
+
+    The number of partitions follows the input's, so that a task needs no more memory when there are more payments.
+    """
     days = rows.where(F.col("customer_id").isNotNull()).select("customer_id", F.col("transaction_date").cast("date").alias("day"))
-    return days.distinct()
+    return days.repartition(PARTS_PER_INPUT_PART * max(rows.rdd.getNumPartitions(), 1), "customer_id", "day").distinct()
 
 
 def standing(days: DataFrame, dates: list[date], horizon: int = HORIZON) -> DataFrame:
     """Each customer as of each date: last and first purchase, purchase days, and ``bought`` within the horizon after it.
 
-    Customers count from their first purchase on.
+    Customers count from their first purchase on. All dates are worked out in one
+    row per customer, in the task that has all of the customer's days, so that a
+    task holds its own customers only.
     """
-    as_of = F.explode(F.array(*[F.lit(d) for d in dates]))
-    ahead = F.datediff("day", "as_of")
-    known = ahead <= 0
-    return (
-        days.withColumn("as_of", as_of).where(ahead <= horizon).groupBy("as_of", "customer_id")
-        .agg(
+    def seen_from(as_of: date) -> Column:
+        ahead = F.datediff("day", F.lit(as_of))
+        known = ahead <= 0
+        return F.struct(
+            F.lit(as_of).alias("as_of"),
             (-F.max(F.when(known, ahead))).alias("since_last"), (-F.min(F.when(known, ahead))).alias("since_first"),
             F.count_if(known).alias("days"), F.count_if(known & (ahead > -horizon)).alias("recent_days"),
-            F.max(ahead > 0).alias("bought"),
+            F.max(F.when(ahead <= horizon, ahead > 0)).alias("bought"),
         )
-        .where(F.col("days") > 0)
-    )
+
+    by_customer = days.repartition("customer_id").groupBy("customer_id").agg(F.array(*[seen_from(d) for d in dates]).alias("seen"))
+    return by_customer.select("customer_id", F.inline("seen")).where(F.col("days") > 0)
 
 
 def features() -> dict[str, Column]:

@@ -6,7 +6,8 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from payscope.plans.forecasts import repurchase_forecast
+from payscope.operators.sessions import PARTS_PER_INPUT_PART
+from payscope.plans.forecasts import purchase_days, repurchase_forecast
 from payscope.plans.segment_slices import all_customer_rows
 
 DAY = date(2018, 10, 2)
@@ -56,3 +57,12 @@ def test_without_earlier_customers_everyone_gets_one_chance(spark):
     }
     assert all(0 < r.probability < 1 for r in got)
     assert repurchase_forecast(df.limit(0), [str(DAY)], "2018-12-31").count() == 0
+
+
+def test_more_input_is_dealt_out_to_more_tasks(spark):
+    # Made-up purchases of a few customers.
+    df = spark.range(60).selectExpr("id % 7 AS customer_id", "timestamp_ntz'2018-10-02' + make_dt_interval(id % 5) AS transaction_date")
+    for parts in (1, 3):
+        days = purchase_days(df.repartition(parts))
+        assert days.rdd.getNumPartitions() == parts * PARTS_PER_INPUT_PART
+        assert days.count() == 35
